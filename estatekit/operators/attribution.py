@@ -45,7 +45,7 @@ def keep_advertised(left: DataFrame, posts: DataFrame, key: str = "cuntcode") ->
     unit collapse map-side and never multiply left rows. NULL never matches.
     """
     keys = posts.select(key).where(F.col(key).isNotNull()).distinct()
-    return left.join(keys, key, "left_semi")
+    return left.join(keys, key, "left_semi").select(*left.columns)
 
 
 def form_event_quarantine(events: DataFrame, units: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def update_videos(video: DataFrame, menu: DataFrame, changes: DataFrame) -> Data
 
 def video_update_audit(video: DataFrame, menu: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Per change-list row: ``applied`` or the first reason it was not."""
-    v = _with_menu(video.select("video_id", "menu_id", "type", "code"), menu.select("menu_id")) \
+    v = _with_menu(video.select("video_id", "menu_id", "type", "code"), menu) \
         .select("video_id", is_eligible().alias("_eligible"),
                 F.coalesce("_has_menu", F.lit(False)).alias("_menu_ok"), F.lit(True).alias("_known"))
     outcome = (F.when(F.col("video_id").isNull() | F.col("adv_num").isNull(), "null_field")
