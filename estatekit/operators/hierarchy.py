@@ -62,28 +62,29 @@ def area_names(df: DataFrame) -> DataFrame:
     return df.select("hma_code", "hma").distinct()
 
 
-def repair_hierarchy(snapshot: DataFrame) -> DataFrame:
+def repair_hierarchy(snapshot: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rewrite each row's ancestors from the four repair maps.
 
     estate = building's map value, area code = estate's, district = area
     code's, territory = district's; each map is built from the raw rows. The
     row keeps its building and street and gains one row per name of its area
     code. Rows whose estate, area code or district resolve to NULL are dropped;
-    a NULL territory is kept. Repeated rows are not merged.
+    a NULL territory is kept. Repeated rows are not merged. Columns named in
+    ``carry`` (e.g. a row weight) pass through from each input row.
     """
     building_estate = resolve_parent(snapshot, "centabldg", "centaest")
     estate_area = resolve_parent(snapshot, "centaest", "hma_code")
     area_district = resolve_parent(snapshot, "hma_code", "district")
     district_territory = resolve_parent(snapshot, "district", "terr")
     names = area_names(snapshot)
-    rows = snapshot.select("centabldg", "street")
+    rows = snapshot.select("centabldg", "street", *carry)
     return (rows
             .join(building_estate.where(F.col("centaest").isNotNull()), "centabldg")
             .join(estate_area.where(F.col("hma_code").isNotNull()), "centaest")
             .join(area_district.where(F.col("district").isNotNull()), "hma_code")
             .join(district_territory, "district", "left")
             .join(names, "hma_code")
-            .select(*HIERARCHY_COLUMNS))
+            .select(*HIERARCHY_COLUMNS, *carry))
 
 
 def estate_names(buildings: DataFrame, estates: DataFrame) -> DataFrame:
@@ -184,22 +185,33 @@ def bag_equal(a: DataFrame, b: DataFrame) -> bool:
 def repair_until_stable(snapshot: DataFrame, max_rounds: int = 10) -> DataFrame:
     """Repeat :func:`repair_hierarchy` on its own output until it stops changing.
 
-    Each round is checkpointed to the shared checkpoint folder so the plan does
-    not grow with the number of rounds. Stops after the first round whose
-    output equals its input as a bag (codes compared right-trimmed), or after
-    ``max_rounds``. Adds ``rounds`` to every row.
+    Round k+1 repairs round k's rows as if they were the raw table. Stops
+    after the first round whose output equals its input as a bag (codes
+    compared right-trimmed), or after ``max_rounds``; adds ``rounds`` to every
+    row.
+
+    The repair maps depend only on which rows exist (greatest values and
+    distinct name pairs), never on how often, so each round works on distinct
+    rows with a count ``_n``; an area code with two names doubles the count,
+    not the data. Rounds are checkpointed to the shared checkpoint folder so
+    the plan does not grow, and copies are expanded once at the end.
     """
     from estatekit.session import ensure_checkpoint_dir
 
-    spark = snapshot.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = snapshot.select(*HIERARCHY_COLUMNS).checkpoint(eager=True)
+    ensure_checkpoint_dir(snapshot.sparkSession)
+    cols = list(HIERARCHY_COLUMNS)
+    current = (snapshot.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+               .checkpoint(eager=True))
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        repaired = repair_hierarchy(current).checkpoint(eager=True)
+        repaired = (repair_hierarchy(current, carry=("_n",))
+                    .groupBy(*cols).agg(F.sum("_n").alias("_n"))
+                    .checkpoint(eager=True))
         stable = bag_equal(repaired, current)
         current = repaired
         if stable:
             break
-    return current.withColumn("rounds", F.lit(rounds).cast("int"))
+    return (current.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_copy"))
+            .drop("_copy")
+            .withColumn("rounds", F.lit(rounds).cast("int")))

@@ -148,20 +148,22 @@ def weekly_hits_forecast(metrics: DataFrame, history_weeks: int | None = None) -
     week, never below 0. With one week of history the forecast is that week.
     ``history_weeks`` limits the fit to the most recent weeks.
     """
-    latest = F.max("week").over(Window.partitionBy())
-    span = (metrics.groupBy("district").agg(F.min("week").alias("first_week"))
-            .withColumn("last_week", latest))
+    span = (metrics.groupBy("district")
+            .agg(F.min("week").alias("first_week"), F.max("week").alias("_last"))
+            .withColumn("last_week", F.max("_last").over(Window.partitionBy()))
+            .drop("_last"))
     if history_weeks:
         span = span.withColumn("first_week", F.greatest(
             "first_week", F.date_sub("last_week", 7 * (history_weeks - 1))))
     grid = span.select("district", "first_week", "last_week",
                        F.explode(F.sequence("first_week", "last_week",
                                             F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    series = (grid.join(metrics.select("district", "week", "hits"),
-                        (grid["week"] == metrics["week"]) & grid["district"].eqNullSafe(metrics["district"]),
+    actual = metrics.select(F.col("district").alias("_d"), F.col("week").alias("_w"),
+                            F.col("hits").alias("_h"))
+    series = (grid.join(actual, (F.col("week") == F.col("_w")) & F.col("district").eqNullSafe(F.col("_d")),
                         "left")
-              .select(grid["district"], grid["first_week"], grid["last_week"], grid["week"],
-                      F.coalesce(metrics["hits"], F.lit(0)).cast("double").alias("hits")))
+              .select("district", "first_week", "last_week", "week",
+                      F.coalesce(F.col("_h"), F.lit(0)).cast("double").alias("hits")))
     t = (F.datediff("week", "first_week") / 7).cast("double")
     fit = (series.withColumn("t", t).groupBy("district", "first_week", "last_week")
            .agg(F.count(F.lit(1)).alias("weeks_used"),
