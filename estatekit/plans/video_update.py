@@ -72,6 +72,9 @@ ANNOTATE_DESCRIPTIONS_SQL = """SELECT v.video_id,
   || chr(13) || '廣告日期: ' || strftime(m.video_date, '%Y-%m-%d') AS new_description
 FROM video v JOIN menu m ON m.menu_id = v.menu_id"""
 
+CHANGE_LIST_REJECTS_SQL = """SELECT seq, adv_num, video_id FROM video_changes
+WHERE adv_num IS NULL OR video_id IS NULL"""
+
 READ_CHANGE_LIST_SQL = """SELECT seq, adv_num, video_id FROM video_changes
 WHERE adv_num IS NOT NULL AND video_id IS NOT NULL"""
 
