@@ -22,8 +22,16 @@ from estatekit.functions.text import rtrim_spaces
 
 
 def dedupe_activity(activity: DataFrame) -> DataFrame:
-    """One row per ``activity_id`` (re-delivered copies are identical)."""
-    return activity.dropDuplicates(["activity_id"])
+    """One row per ``activity_id``.
+
+    Re-delivered rows are identical copies, so removing duplicate rows over
+    the projected columns (which include ``activity_id``) keeps exactly one
+    row per id. As a plain distinct this is a hash aggregation, and filters
+    on any kept column can move below it, closer to the scan.
+    """
+    if "activity_id" not in activity.columns:
+        raise ValueError("activity rows need activity_id to be de-duplicated")
+    return activity.distinct()
 
 
 def with_district_week(activity: DataFrame, ts: str = "activity_ts") -> DataFrame:
@@ -37,6 +45,18 @@ def slice_activity(activity: DataFrame, column: str, values: Sequence[str]) -> D
     return activity.where(F.col(column).isin(list(values)))
 
 
+def activity_in_weeks(activity: DataFrame, weeks: Sequence[dt.date], ts: str = "activity_ts") -> DataFrame:
+    """Keep rows whose timestamp falls in the span of the given Monday weeks.
+
+    A plain range on the timestamp column, so Parquet can skip row groups;
+    weeks inside the span that were not asked for are removed later.
+    """
+    start = dt.datetime.combine(min(weeks), dt.time())
+    end = dt.datetime.combine(max(weeks) + dt.timedelta(days=7), dt.time())
+    c = F.col(ts)
+    return activity.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+
+
 def weekly_metrics(activity: DataFrame) -> DataFrame:
     """Advertisements, hits and hit rate per (district, week).
 

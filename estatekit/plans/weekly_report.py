@@ -28,12 +28,19 @@ def slice_report(spark, data_dir):
 
 
 def weekly_comparison(spark, data_dir):
-    return R.weekly_comparison(weekly_metrics(spark, data_dir), REPORT_WEEKS)
+    rows = R.activity_in_weeks(activity(spark, data_dir), REPORT_WEEKS)
+    return R.weekly_comparison(R.weekly_metrics(rows), REPORT_WEEKS)
 
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full recompute of the sliced side-by-side comparison (slicer before aggregation)."""
-    return R.weekly_comparison(slice_report(spark, data_dir), REPORT_WEEKS)
+    """Full recompute of the sliced side-by-side comparison.
+
+    The slicer and the week span are applied to the raw rows, before any
+    aggregation, so both reach the Parquet scan.
+    """
+    rows = R.slice_activity(R.activity_in_weeks(activity(spark, data_dir), REPORT_WEEKS),
+                            "channel", REPORT_CHANNELS)
+    return R.weekly_comparison(R.weekly_metrics(rows), REPORT_WEEKS)
 
 
 def week_over_week_change(spark, data_dir):
