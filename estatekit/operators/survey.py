@@ -211,12 +211,19 @@ def _choice_plan(parsed: DataFrame, spec: Sequence[Question], template: str | No
                  max_choices: int):
     """Long frame of all choice questions and the discovered (question, label) list."""
     choice_idx = [i for i, q in enumerate(spec) if not q.is_open]
-    long = None
-    for i in choice_idx:
-        part = unpivot_choices(parsed, spec[i].path).withColumn("q", F.lit(i))
-        long = part if long is None else long.unionByName(part)
-    if long is None:
+    if not choice_idx:
         return None, []
+    # One projection reads every choice list from the parsed document, so each
+    # response is parsed once however many questions the spec has.
+    lists = F.array(*[F.struct(F.lit(i).alias("q"), _variant_get("doc", spec[i].path, CHOICE_TYPE).alias("items"))
+                      for i in choice_idx])
+    long = (parsed.select("id", "Respondent", F.explode(lists).alias("block"))
+            .select("id", "Respondent", F.col("block.q").alias("q"),
+                    F.posexplode("block.items").alias("position", "c"))
+            .select("id", "Respondent", F.col("position").cast("int").alias("position"),
+                    F.col("c.value").alias("AvailableChoice"),
+                    F.col("c.selected").cast("int").alias("IsSelected"),
+                    F.col("c.remarks").alias("Remarks"), "q"))
     source = long if template is None else long.where(F.col("Respondent") == F.lit(template))
     found = (source.where(F.col("AvailableChoice").isNotNull())
              .groupBy("q", "AvailableChoice").agg(F.min("position").alias("p"))
