@@ -48,7 +48,7 @@ def agent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results as plain SQL, for cross-checking --------------------------
 
 _FIRST = """firsts AS (
   SELECT cuntcode,

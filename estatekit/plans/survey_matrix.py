@@ -91,7 +91,7 @@ def staff_response_check(spark, data_dir):
                                   read_table(spark, data_dir, "survey_responses"))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results as plain SQL, for cross-checking --------------------------
 
 _DEFAULT = "(SELECT id FROM survey ORDER BY start_date, id LIMIT 1)"
 

@@ -63,7 +63,7 @@ def video_update(spark: SparkSession, data_dir: str, run_id: str | None = None)
     return spark.read.parquet(f"{target}/video").select(*U.VIDEO_COLUMNS)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results as plain SQL, for cross-checking --------------------------
 
 ELIGIBLE_VIDEOS_SQL = "SELECT * FROM video WHERE type = 0 AND rtrim(code, ' ') <> ''"
 

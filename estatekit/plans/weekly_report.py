@@ -71,7 +71,7 @@ def weekly_hits_forecast(spark, data_dir):
     return R.weekly_hits_forecast(weekly_metrics(spark, data_dir))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results as plain SQL, for cross-checking --------------------------
 
 _ROWS = """rows AS (
   SELECT DISTINCT activity_id, post_id, rtrim(district, ' ') AS district,

@@ -37,12 +37,6 @@ def sf_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-
-
 def duck(data_dir: str):
     import duckdb
 
