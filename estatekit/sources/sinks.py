@@ -75,10 +75,11 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, order_keys: Se
     Rows are range-partitioned on the drill-down keys and sorted within each
     task, so every file holds one contiguous, sorted key range and a large
     territory is spread over many tasks instead of one. The previous copy at
-    ``path`` is replaced.
+    ``path`` is replaced. The number of ranges defaults to the session's
+    ``spark.sql.shuffle.partitions``, which a cluster sizes for its data.
     """
     keys = [F.col(k).asc_nulls_first() for k in order_keys]
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(parts, *keys)
        .sortWithinPartitions(*keys)
        .write.mode("overwrite")
