@@ -7,6 +7,11 @@ changes nothing. In update mode each micro-batch emits the units it touched
 with their current values; ``foreachBatch`` writes them under the batch id.
 Because the values only ever decrease, the current answer is the per-unit
 minimum over that change log, which :func:`first_agents_from_log` computes.
+
+State holds one small row per unit (two candidates), so it is bounded by the
+unit master rather than by the number of events; it has no watermark because
+a first agent never expires. The change log grows by the units touched per
+batch and can be compacted into one folder by rewriting the per-unit minimum.
 """
 
 from __future__ import annotations
