@@ -31,7 +31,7 @@ from estatekit.llm.shingles import mixed, shingle_set
 WORDS = 5
 SIMILARITY = 0.8
 # Sets of a group of up to this many are compared in one task.
-GROUP_SETS = 400
+GROUP_SETS = 2500
 CENTRE_SETS = 15
 ROUNDS = 4
 # Ways to cut a set into positions before empty positions are listed as well.
@@ -105,29 +105,41 @@ def neighbours(lists: DataFrame) -> DataFrame:
             .select(F.col("set_key").alias("a"), "b").distinct())
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (i < j) of similar sets, by products of blocks of the incidence matrix."""
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first set that links reach from it.
+
+    Intersections come from products of blocks of the incidence matrix. Shingles
+    of a single set add nothing to them.
+    """
     sizes = np.array([len(s) for s in sets])
-    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    _, column, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), owners[column] > 1
+    row, column = row[shared], (np.cumsum(owners > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
-    row, column = np.repeat(np.arange(len(sets)), sizes)[order], column[order]
-    common_ = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(column[-1]) + 1, 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        block = np.zeros((len(sets), 4096), np.float32)
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, 2048):
+        a, b = np.searchsorted(column, [start, start + 2048])
+        block = np.zeros((len(sets), 2048), np.float32)
         block[row[a:b], column[a:b] - start] = 1
-        common_ += block @ block.T
-    shared = common_.astype(np.int64)
-    return np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1))
+        both += block @ block.T
+    similar = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+    np.fill_diagonal(similar, True)
+    first = np.arange(len(sets))
+    while True:
+        nearer = np.where(similar, first, len(sets)).min(1)
+        nearer = nearer[nearer]
+        if (nearer == first).all():
+            return first
+        first = nearer
 
 
 def compared(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """``a, b``: all similar pairs within each group of bounded size."""
+    """``a, b``: each set of a group of bounded size with the smallest key that links reach within it."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("set_key")
-        i, j = similar_pairs([np.asarray(s) for s in rows["shingles"]], percent)
+        rows = rows.drop_duplicates("set_key").sort_values("set_key")
         key = rows["set_key"].to_numpy()
-        return pd.DataFrame({"a": key[i], "b": key[j]})
+        return pd.DataFrame({"a": key, "b": key[linked_sets([np.asarray(s) for s in rows["shingles"]], percent)]})
 
     return groups.groupBy(*keys).applyInPandas(compare, "a long, b long")
 
@@ -166,7 +178,7 @@ def differences(large: DataFrame, percent: int) -> DataFrame:
 
 
 def compared_in_blocks(large: DataFrame, percent: int) -> DataFrame:
-    """All similar pairs of groups of any size, each pair of blocks of members in a task of its own."""
+    """``compared`` for groups of any size, with each pair of blocks of members in a task of its own."""
     half = GROUP_SETS // 2
     sizes = large.groupBy("grp").agg(F.ceil(F.count("*") / half).alias("blocks"))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
@@ -176,8 +188,12 @@ def compared_in_blocks(large: DataFrame, percent: int) -> DataFrame:
                     ["grp", "low", "high"], percent)
 
 
-def links_of(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links that connect every two similar sets of a group, directly or through others."""
+def components_of(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` of the links between the sets of each group.
+
+    A group that one task compares has its components at once. Larger groups
+    leave links from several rounds, whose components are joined up at the end.
+    """
     links = []
     for round_ in range(ROUNDS + 1):
         sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
@@ -187,6 +203,8 @@ def links_of(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         members = sets.join(placed, "set_key")
         links.append(common.stored(compared(members.where(F.col("members") <= GROUP_SETS), ["grp"], percent), "links"))
         if not placed.where(F.col("members") > GROUP_SETS).take(1):
+            if not round_:
+                return links[0].toDF("node", "component")
             break
         large = members.where(F.col("members") > GROUP_SETS)
         if round_ == ROUNDS:
@@ -200,7 +218,7 @@ def links_of(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     result = links[0]
     for more in links[1:]:
         result = result.unionAll(more)
-    return result
+    return connected_components(result)
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = int(100 * SIMILARITY)) -> DataFrame:
@@ -225,7 +243,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = int(10
 
     sets = common.stored(common.texts_of(docs).join(first, "doc_id").select("set_key", "text").mapInArrow(
         shingle, "set_key long, shingles array<long>"), "sets")
-    linked = connected_components(links_of(sets, groups, percent))
+    linked = components_of(sets, groups, percent)
     documents = described.select("doc_id", "n_shingles", "set_key").join(
         linked, F.col("set_key") == F.col("node"), "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("class"))
