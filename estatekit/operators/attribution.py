@@ -18,6 +18,10 @@ from estatekit.functions.text import is_blank
 ATTRIBUTION_FORMS = (3, 5)
 
 
+# Over how many numbers the rows of one unit are spread in a join on units.
+SALTS = 16
+
+
 def _first(form: int):
     cand = F.when(F.col("form_type") == F.lit(form), F.struct("obtained_at", "agent_no"))
     return F.min(cand)["agent_no"]
@@ -42,10 +46,14 @@ def keep_advertised(left: DataFrame, posts: DataFrame, key: str = "cuntcode") ->
     """Left rows whose unit is advertised; repeats kept, no columns added.
 
     A semi-join against the distinct advertised keys: the many posts of one
-    unit collapse map-side and never multiply left rows. NULL never matches.
+    unit collapse map-side and never multiply left rows. Each key is repeated
+    under SALTS numbers and each left row takes one of them, so a unit with very
+    many left rows is spread over tasks. NULL never matches.
     """
-    keys = posts.select(key).where(F.col(key).isNotNull()).distinct()
-    return left.join(keys, key, "left_semi").select(*left.columns)
+    keys = (posts.select(key).where(F.col(key).isNotNull()).distinct()
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(SALTS)).cast("int"))
+    return salted.join(keys, [key, "_salt"], "left_semi").select(*left.columns)
 
 
 def form_event_quarantine(events: DataFrame, units: DataFrame) -> DataFrame:

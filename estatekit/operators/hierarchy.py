@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatekit.functions.text import (
-    area_label, estate_chinese_name, estate_english_name, rtrim_spaces,
-    street_label, street_label_keep_street, trim_spaces,
+    CATCH_ALL_AREA, UNASSIGNED_STREET, area_label, estate_chinese_name, estate_english_name, rtrim_spaces,
+    street_label, street_label_keep_street,
 )
 
 # Column names of the staged hierarchy snapshot, in source order.
@@ -105,6 +105,20 @@ def dimension_labels(snapshot: DataFrame) -> DataFrame:
                     area_label("hma", "district").alias("hma_label")))
 
 
+# The dimension's columns, over the joined columns of units, buildings, estates and repaired rows.
+_AREA = f"CASE WHEN hma = '{CATCH_ALL_AREA}' THEN concat('{CATCH_ALL_AREA}(', district, ')') ELSE hma END"
+DIMENSION_OUTPUTS = {
+    "cuntcode": "cuntcode", "Floor": "trim(y_axis)", "Flat": "trim(x_axis)",
+    "cblgcode": "cblgcode", "BuildingChName": "trim(c_property)", "BuildingEnName": "trim(e_property)",
+    "cestcode": "cestcode",
+    "EstateChName": "ltrim(concat(trim(c_estate), trim(c_phase)))",
+    "EstateEnName": "ltrim(concat(trim(e_estate), ' ', trim(e_phase)))",
+    "Street": f"CASE WHEN rtrim(street) IN ('', '{UNASSIGNED_STREET}') "
+              f"THEN concat('{UNASSIGNED_STREET}(', district, ')') ELSE {_AREA} END",
+    "HMA": _AREA, "District": "district", "Territory": "terr",
+}
+
+
 def flatten_hierarchy(units: DataFrame, buildings: DataFrame, estates: DataFrame,
                       repaired: DataFrame, keep_street: bool = False) -> DataFrame:
     """Join units, buildings, estates and the repaired hierarchy into the dimension.
@@ -114,28 +128,16 @@ def flatten_hierarchy(units: DataFrame, buildings: DataFrame, estates: DataFrame
     :func:`units_dropped`). ``keep_street=True`` shows the real street name
     instead of the area name in ``Street``.
     """
-    u = units.select("cuntcode", rtrim_spaces("centabldg").alias("centabldg"),
-                     trim_spaces("y_axis").alias("Floor"), trim_spaces("x_axis").alias("Flat"))
-    b = buildings.select(rtrim_spaces("centabldg").alias("centabldg"),
-                         rtrim_spaces("centaest").alias("centaest"), "cblgcode",
-                         trim_spaces("c_property").alias("BuildingChName"),
-                         trim_spaces("e_property").alias("BuildingEnName"), "c_phase", "e_phase")
-    e = estates.select(rtrim_spaces("centaest").alias("centaest"), "cestcode", "c_estate", "e_estate")
-    r = repaired.select(rtrim_spaces("centabldg").alias("centabldg"),
-                        rtrim_spaces("centaest").alias("centaest"),
-                        "street", "hma", "district", "terr")
-    label = street_label_keep_street if keep_street else street_label
-    return (u.join(b, "centabldg")
-            .join(e, "centaest")
-            .join(r, ["centabldg", "centaest"])
-            .select("cuntcode", "Floor", "Flat", "cblgcode", "BuildingChName", "BuildingEnName",
-                    "cestcode",
-                    estate_chinese_name("c_estate", "c_phase").alias("EstateChName"),
-                    estate_english_name("e_estate", "e_phase").alias("EstateEnName"),
-                    label("street", "hma", "district").alias("Street"),
-                    area_label("hma", "district").alias("HMA"),
-                    F.col("district").alias("District"),
-                    F.col("terr").alias("Territory")))
+    building, estate = rtrim_spaces("centabldg").alias("building"), rtrim_spaces("centaest").alias("estate")
+    joined = (units.select(building, "cuntcode", "y_axis", "x_axis")
+              .join(buildings.select(building, estate, "cblgcode", "c_property", "e_property", "c_phase", "e_phase"),
+                    "building")
+              .join(estates.select(estate, "cestcode", "c_estate", "e_estate"), "estate")
+              .join(repaired.select(building, estate, "street", "hma", "district", "terr"), ["building", "estate"]))
+    outputs = {name: F.expr(sql) for name, sql in DIMENSION_OUTPUTS.items()}
+    if keep_street:
+        outputs["Street"] = street_label_keep_street("street", "hma", "district")
+    return joined.select(*[column.alias(name) for name, column in outputs.items()])
 
 
 def units_dropped(units: DataFrame, buildings: DataFrame, estates: DataFrame,

@@ -8,6 +8,7 @@ exact and lets Spark combine partial results before the shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,65 +71,44 @@ def rule_violations(df: DataFrame, rule: Rule) -> DataFrame:
     return dependency_violations(df, rule.child, rule.parent, rule.where)
 
 
-def _shared_bounds(df: DataFrame, rules: Sequence[Rule]) -> dict[str, DataFrame]:
-    """One aggregation per distinct (child, filter): rules on the same child
-    (e.g. estate -> territory, district, area) share a single shuffle."""
+def violation_details(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The failing child keys of every rule as ``(rule, message, child_key)``.
+
+    Rules on the same child (e.g. estate -> territory, district, area) share one
+    aggregation, so the table is read once for each distinct child. Composite
+    keys are joined with ``' | '`` for display.
+    """
     groups: dict[tuple, list[Rule]] = {}
     for r in rules:
-        key = (r.child, None if r.where is None else str(r.where))
-        groups.setdefault(key, []).append(r)
-    out = {}
+        groups.setdefault((r.child, None if r.where is None else str(r.where)), []).append(r)
+    parts = []
     for members in groups.values():
-        first = members[0]
-        src = df if first.where is None else df.where(first.where)
-        aggs = []
-        for r in members:
-            aggs += [F.min(r.parent).alias(f"_lo_{r.name}"), F.max(r.parent).alias(f"_hi_{r.name}")]
-        bounds = src.groupBy(*first.child).agg(*aggs)
-        for r in members:
-            out[r.name] = bounds
-    return out
+        child, where = members[0].child, members[0].where
+        key = F.concat_ws(" | ", *[F.coalesce(F.col(c), F.lit("NULL")) for c in child]).alias("child_key")
+        failed = F.array_compact(F.array(*[
+            F.when(F.min(r.parent) != F.max(r.parent), F.struct(F.lit(r.name).alias("rule"), F.lit(r.message).alias("message")))
+            for r in members]))
+        parts.append((df if where is None else df.where(where)).groupBy(*child).agg(failed.alias("failed"))
+                     .select(key, F.explode("failed").alias("failed")).select("failed.*", "child_key"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def validation_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every rule's violation count, pass flag and the overall verdict.
+def report_of(details: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every rule's violation count, pass flag and the overall verdict, from the failing keys.
 
-    All rules run; none stops the others. ``all_passed`` repeats the verdict on
-    every row (the window holds one row per rule).
+    ``all_passed`` repeats the verdict on every row (the window holds one row per rule).
     """
-    bounds = _shared_bounds(df, rules)
-    parts = []
-    for r in rules:
-        lo, hi = F.col(f"_lo_{r.name}"), F.col(f"_hi_{r.name}")
-        parts.append(bounds[r.name]
-                     .agg(F.count(F.when(lo != hi, True)).alias("violations"))
-                     .select(F.lit(r.name).alias("rule"), F.lit(r.message).alias("message"),
-                             "violations"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return (report
+    counts = details.groupBy("rule").agg(F.count("*").alias("violations"))
+    listed = details.sparkSession.createDataFrame([(r.name, r.message) for r in rules], "rule string, message string")
+    return (listed.join(counts, "rule", "left")
+            .select("rule", "message", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
             .withColumn("passed", F.col("violations") == 0)
-            .withColumn("all_passed", F.min(F.col("passed").cast("int")).over(Window.partitionBy()) == 1))
+            .withColumn("all_passed", F.min("passed").over(Window.partitionBy())))
 
 
-def violation_details(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The failing child keys of every rule as ``(rule, message, child_key)``.
-
-    Composite keys are joined with ``' | '`` for display.
-    """
-    bounds = _shared_bounds(df, rules)
-    parts = []
-    for r in rules:
-        lo, hi = F.col(f"_lo_{r.name}"), F.col(f"_hi_{r.name}")
-        key = F.concat_ws(" | ", *[F.coalesce(F.col(c), F.lit("NULL")) for c in r.child])
-        parts.append(bounds[r.name].where(lo != hi)
-                     .select(F.lit(r.name).alias("rule"), F.lit(r.message).alias("message"),
-                             key.alias("child_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def validation_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """All rules run; none stops the others. See :func:`report_of` for the columns."""
+    return report_of(violation_details(df, rules), rules)
 
 
 def unique_key_violations(df: DataFrame, keys: Sequence[str], count_name: str = "copies") -> DataFrame:

@@ -51,10 +51,10 @@ def activity_in_weeks(activity: DataFrame, weeks: Sequence[dt.date], ts: str = "
     A plain range on the timestamp column, so Parquet can skip row groups;
     weeks inside the span that were not asked for are removed later.
     """
-    start = dt.datetime.combine(min(weeks), dt.time())
-    end = dt.datetime.combine(max(weeks) + dt.timedelta(days=7), dt.time())
-    c = F.col(ts)
-    return activity.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+    # As text: a Python datetime would be shifted by the host's time zone.
+    start, end = (F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+                  for day in (min(weeks), max(weeks) + dt.timedelta(days=7)))
+    return activity.where((F.col(ts) >= start) & (F.col(ts) < end))
 
 
 def weekly_metrics(activity: DataFrame) -> DataFrame:

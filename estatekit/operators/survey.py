@@ -8,9 +8,8 @@ Spark's VARIANT type; every question is then read by path from the parsed
 value, and documents that are not valid JSON yield nothing at any path.
 
 The wide matrix needs its column list before the plan is built, so choices
-are discovered with one small aggregate and collected (guarded by
-``max_choices``); everything else is one lazy plan with a single grouped
-aggregation over all choice questions.
+are discovered with one small aggregate and collected; everything else is one
+lazy plan with a single grouped aggregation.
 """
 
 from __future__ import annotations
@@ -58,12 +57,23 @@ def _variant_type(doc: str, path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get({doc}, {_sql_text(path)}))")
 
 
+def parsed_document(responses: DataFrame) -> Column:
+    """``answer_js`` as a variant, or NULL if it isn't exactly one valid JSON document.
+
+    Inside brackets, text after the document makes the whole invalid, and an
+    empty text gives no element. A repeated key is valid JSON; its last value counts.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    documents = "try_variant_get(try_parse_json(concat('[', answer_js, '\\n]')), '$', 'array<variant>')"
+    return F.expr(f"CASE WHEN size({documents}) = 1 THEN {documents}[0] END")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed document, NULL if invalid) and ``Respondent``.
 
     ``Respondent`` is the document's ``staffNo`` as text; leading zeros stay.
     """
-    return (responses.withColumn("doc", F.expr("try_parse_json(answer_js)"))
+    return (responses.withColumn("doc", parsed_document(responses))
             .withColumn("Respondent", _variant_get("doc", "$.staffNo", "string")))
 
 
@@ -108,10 +118,13 @@ def template_respondent(staff: DataFrame) -> DataFrame:
 
 def open_answers(parsed: DataFrame, path: str) -> DataFrame:
     """One row per response: the scalar at ``path`` as text, NULL if absent or not a scalar."""
+    return parsed.select("id", "Respondent", _open_answer(path).alias("OpenEndAnswer"))
+
+
+def _open_answer(path: str) -> Column:
     kind = _variant_type("doc", path)
     scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    answer = F.when(scalar, _variant_get("doc", path, "string"))
-    return parsed.select("id", "Respondent", answer.alias("OpenEndAnswer"))
+    return F.when(scalar, _variant_get("doc", path, "string"))
 
 
 def unpivot_choices(parsed: DataFrame, path: str) -> DataFrame:
@@ -185,31 +198,18 @@ def _remarks_agg(cond: Column) -> Column:
 
 
 def survey_column_names(parsed: DataFrame, spec: Sequence[Question]) -> DataFrame:
-    """The ordered output columns of the wide matrix for ``spec``, computed on Spark."""
-    parts = [parsed.sparkSession.range(1).select(
-        F.lit(-1).alias("q"), F.lit(0).alias("o"), F.lit("Respondent").alias("column_name"))]
-    for i, q in enumerate(spec):
-        if q.is_open:
-            parts.append(parsed.sparkSession.range(1).select(
-                F.lit(i).alias("q"), F.lit(0).alias("o"), F.lit(f"{q.name}_Answer").alias("column_name")))
-            continue
-        found = discover_choices(unpivot_choices(parsed, q.path))
-        parts.append(found.select(F.lit(i).alias("q"), F.col("ordinal").alias("o"),
-                                  choice_column_name(q.name, F.col("AvailableChoice")).alias("column_name")))
-        if q.with_remarks:
-            parts.append(parsed.sparkSession.range(1).select(
-                F.lit(i).alias("q"), F.lit(2 ** 31 - 1).alias("o"),
-                F.lit(f"{q.name}_Remarks").alias("column_name")))
-    cols = parts[0]
-    for p in parts[1:]:
-        cols = cols.unionByName(p)
-    w = Window.orderBy("q", "o")
-    return cols.select(F.row_number().over(w).cast("int").alias("column_order"), "column_name")
-
-
-def _choice_plan(parsed: DataFrame, spec: Sequence[Question], template: str | None,
-                 max_choices: int):
-    """Long frame of all choice questions and the discovered (question, label) list."""
+    """The ordered output columns of the wide matrix for ``spec``, as ``column_order, column_name``."""
+    _, found = _choice_plan(parsed, spec, None)
+    names = _matrix_columns(spec, found)
+    return parsed.sparkSession.createDataFrame(
+        [(i, name) for i, (name, *_) in enumerate(names, 1)], "column_order int, column_name string")
+
+
+def _choice_plan(parsed: DataFrame, spec: Sequence[Question], template: str | None):
+    """Long frame of all choice questions, and the discovered (question, label, clean label) list.
+
+    The list becomes column names, so it comes to Spark's driver.
+    """
     choice_idx = [i for i, q in enumerate(spec) if not q.is_open]
     if not choice_idx:
         return None, []
@@ -228,91 +228,79 @@ def _choice_plan(parsed: DataFrame, spec: Sequence[Question], template: str | No
     found = (source.where(F.col("AvailableChoice").isNotNull())
              .groupBy("q", "AvailableChoice").agg(F.min("position").alias("p"))
              .withColumn("cleaned", clean_label("AvailableChoice"))
-             .orderBy("q", "p", "AvailableChoice")
-             .limit(max_choices + 1).collect())
-    if len(found) > max_choices:
-        raise ValueError(f"more than {max_choices} distinct choices; raise max_choices to build the matrix")
+             .orderBy("q", "p", "AvailableChoice").collect())
     return long, [(r["q"], r["AvailableChoice"], r["cleaned"]) for r in found]
 
 
+def _matrix_columns(spec: Sequence[Question], found: Sequence[tuple[int, str, str]]) -> list[tuple]:
+    """(name, question number, kind, label) of each matrix column; a question without choices has none."""
+    columns = [("Respondent", -1, "key", None)]
+    for i, q in enumerate(spec):
+        labels = [(label, cleaned) for number, label, cleaned in found if number == i]
+        columns += [(choice_column_name_text(q.name, cleaned), i, "choice", label) for label, cleaned in labels]
+        if q.is_open:
+            columns.append((f"{q.name}_Answer", i, "answer", None))
+        elif labels and q.with_remarks:
+            columns.append((f"{q.name}_Remarks", i, "remarks", None))
+    return columns
+
+
+def _joined(values: Column) -> Column:
+    """Distinct non-NULL values in order, comma-joined; NULL if there are none."""
+    merged = F.array_sort(F.collect_set(values))
+    return F.when(F.size(merged) > 0, F.array_join(merged, ","))
+
+
 def survey_matrix(responses: DataFrame, surveys: DataFrame, survey_id: str,
-                  spec: Sequence[Question], template: str | None = None,
-                  max_choices: int = 2000) -> DataFrame:
-    """The wide respondent-by-choice matrix of one survey.
+                  spec: Sequence[Question], template: str | None = None) -> DataFrame:
+    """The wide respondent-by-choice matrix of one survey, one row for each respondent.
 
     Columns: ``Respondent``; then per spec entry in order: one int column per
-    discovered choice (``<Q>_<label>``, the sum of selected flags, NULL when
-    the choice was not offered to that respondent), ``<Q>_Remarks`` when
+    discovered choice (``<Q>_<label>``: 1 if any of the respondent's submissions
+    selected it, 0 if not, NULL if it was never offered), ``<Q>_Remarks`` when
     flagged, or ``<Q>_Answer`` for an open question (remark flags are ignored
-    there). Choices are discovered over all respondents of the survey, or
-    only from ``template``'s responses when given.
+    there). Remarks and open answers of repeat submissions are pooled. Choices are
+    discovered over all respondents of the survey, or only from ``template``'s
+    responses when given. A question without choices adds no columns.
 
-    Rows: the respondents of the first spec entry; every other block is
-    left-joined on ``Respondent``. Open answers are one row per response, so
-    repeat submissions repeat rows; choice counts of repeat submissions add up.
+    Rows: the respondents of the first spec entry. Responses without a staff
+    number share the row of a NULL respondent.
 
     Raises ``ValueError`` when the survey id does not match exactly one survey,
-    when the spec is empty, when a choice question has no choices, or when
-    two labels clean to the same (or an empty) column name.
+    when the spec is empty, or when two labels clean to the same (or an empty)
+    column name.
     """
     if not spec:
         raise ValueError("the question spec is empty")
     check_survey(surveys, survey_id)
-    parsed = responses_for_survey(responses, survey_id)
-    long, found = _choice_plan(parsed, spec, template, max_choices)
-
-    columns: list[str] = ["Respondent"]
-    seen: set[str] = {"respondent"}
-    aggs: list[Column] = []
-    for i, q in enumerate(spec):
-        if q.is_open:
-            columns.append(f"{q.name}_Answer")
-            continue
-        labels = [(lab, cleaned) for qi, lab, cleaned in found if qi == i]
-        if not labels:
-            raise ValueError(f"question {q.name} ({q.path}) has no choices")
-        for lab, cleaned in labels:
-            name = choice_column_name_text(q.name, cleaned)
-            if not cleaned or name.lower() in seen:
-                raise ValueError(f"choice {lab!r} of {q.name} gives an empty or repeated column name {name!r}")
-            seen.add(name.lower())
-            columns.append(name)
-            aggs.append(F.sum(F.when((F.col("q") == i) & (F.col("AvailableChoice") == F.lit(lab)),
-                                     F.col("IsSelected"))).cast("int").alias(name))
-        if q.with_remarks:
-            columns.append(f"{q.name}_Remarks")
-            aggs.append(_remarks_agg(F.col("q") == i).alias(f"{q.name}_Remarks"))
-
-    open_qs = [q for q in spec if q.is_open]
-    opened = None
-    if open_qs:
-        answers = []
-        for q in open_qs:
-            answers.append(open_answers(parsed, q.path)
-                           .select("id", F.col("OpenEndAnswer").alias(f"{q.name}_Answer")))
-        opened = parsed.select("id", "Respondent")
-        for a in answers:
-            opened = opened.join(a, "id")
-        opened = opened.drop("id")
-
-    wide = None
-    if long is not None:
-        first_is_choice = not spec[0].is_open
-        flag = F.count(F.when(F.col("q") == 0, True)).alias("_in_first")
-        wide = long.groupBy("Respondent").agg(*aggs, flag)
-        if first_is_choice:
-            wide = wide.where(F.col("_in_first") > 0)
-        wide = wide.drop("_in_first")
-
-    if wide is None:
-        result = opened
-    elif opened is None:
-        result = wide
-    elif spec[0].is_open:
-        result = opened.join(wide, "Respondent", "left")
-    else:
-        result = wide.join(opened, "Respondent", "left")
-    return result.select(*[F.col(f"`{c}`") for c in columns])
+    parsed = responses_for_survey(responses, survey_id).where(F.col("doc").isNotNull())
+    _, found = _choice_plan(parsed, spec, template)
+    columns = _matrix_columns(spec, found)
+    seen: set[str] = set()
+    for name, i, _, label in columns:
+        if name.lower() in seen or name == f"{spec[i].name}_" and label is not None:
+            raise ValueError(f"choice {label!r} gives an empty or repeated column name {name!r}")
+        seen.add(name.lower())
+
+    # One row per response and question with its open answers, then one per offered choice.
+    lists = [F.struct(F.lit(i).alias("q"), _variant_get("doc", q.path, CHOICE_TYPE).alias("items"))
+             for i, q in enumerate(spec) if not q.is_open]
+    nothing = F.struct(F.lit(-1).alias("q"), F.array().cast(CHOICE_TYPE).alias("items"))
+    answers = {f"_a{i}": _open_answer(q.path) for i, q in enumerate(spec) if q.is_open}
+    rows = (parsed.select("Respondent", *[a.alias(name) for name, a in answers.items()],
+                          F.explode(F.array(*lists or [nothing])).alias("block"))
+            .select("Respondent", *answers, F.col("block.q").alias("q"), F.explode_outer("block.items").alias("c")))
+    aggregates = {
+        "choice": lambda i, label: F.max(F.when((F.col("q") == i) & (F.col("c.value") == F.lit(label)),
+                                                F.col("c.selected").cast("int"))),
+        "remarks": lambda i, _: _joined(F.when(F.col("q") == i, F.col("c.remarks"))),
+        "answer": lambda i, _: _joined(F.col(f"_a{i}")),
+    }
+    # A first question with choices decides who has a row.
+    in_matrix = F.max((F.col("q") == 0) & F.col("c").isNotNull()) if any(i == 0 for i, *_ in found) else F.lit(True)
+    return (rows.groupBy("Respondent").agg(in_matrix.alias("_in_matrix"), *[
+        aggregates[kind](i, label).alias(name) for name, i, kind, label in columns[1:]])
+            .where("_in_matrix").drop("_in_matrix"))
 
 
 def malformed_responses(responses: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -323,7 +311,7 @@ def malformed_responses(responses: DataFrame, surveys: DataFrame) -> DataFrame:
     """
     known = surveys.select(F.upper("id").alias("_sid")).distinct().withColumn("_known", F.lit(True))
     parsed = (responses.select("id", "survey_id", "answer_js")
-              .withColumn("doc", F.expr("try_parse_json(answer_js)"))
+              .withColumn("doc", parsed_document(responses))
               .withColumn("_sid", F.upper("survey_id")))
     reason = (F.when(F.col("doc").isNull(), "invalid_json")
               .when(F.coalesce(_variant_type("doc", "$.staffNo") != F.lit("STRING"), F.lit(True)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -18,10 +19,11 @@ def store_root(spark: SparkSession) -> str:
 def job_database(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Catalog database and folder for the tables derived from ``data_dir``.
 
-    Each input folder gets its own database, so refreshes of different data
-    sets never overwrite each other.
+    Each input folder gets its own database, named after its last part and a
+    digest of the full path, so refreshes of different data sets never mix.
     """
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", os.path.basename(data_dir.rstrip("/"))).strip("_").lower()
-    name = f"estatekit_{tag or 'data'}"
+    path = data_dir.rstrip("/")
+    tag = re.sub(r"[^A-Za-z0-9]+", "_", os.path.basename(path)).strip("_").lower()
+    name = f"estatekit_{tag or 'data'}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"
     ensure_database(spark, name)
     return name, f"{store_root(spark)}/{name}"

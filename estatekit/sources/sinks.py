@@ -9,6 +9,7 @@ only replaces rows.
 from __future__ import annotations
 
 import re
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +54,25 @@ def append_table(df: DataFrame, table: str, columns: Sequence[tuple[str, str]],
     _typed(df, columns).write.insertInto(table, overwrite=False)
 
 
-def replace_table(df: DataFrame, table: str, columns: Sequence[tuple[str, str]], location: str) -> None:
+def replace_table(df: DataFrame, table: str, columns: Sequence[tuple[str, str]], location: str) -> str:
     """Full refresh: every old row is replaced by ``df``; the table definition stays.
 
-    A rerun replaces again and never appends.
+    The rows go to a new folder under ``location``, under the same declared types,
+    and the table is pointed at it once they are all written. A load that fails
+    leaves the old rows in place. A rerun replaces again and never appends.
+    Returns the new folder; folders of earlier loads stay until they are cleaned up.
     """
-    ensure_table(df.sparkSession, table, columns, location)
-    _typed(df, columns).write.insertInto(table, overwrite=True)
+    spark, load = df.sparkSession, uuid.uuid4().hex
+    ensure_table(spark, table, columns, f"{location}/empty")
+    folder, loading = f"{location}/load-{load}", f"{table}_loading_{load}"
+    ensure_table(spark, loading, columns, folder)
+    try:
+        _typed(df, columns).write.insertInto(loading)
+    finally:
+        spark.sql(f"DROP TABLE {loading}")  # the definition only: its folder is external
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote_path(folder)}")
+    spark.catalog.refreshTable(table)
+    return folder
 
 
 def publish_view(spark: SparkSession, view: str, select_sql: str) -> None:
@@ -74,14 +87,19 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, order_keys: Se
 
     Rows are range-partitioned on the drill-down keys and sorted within each
     task, so every file holds one contiguous, sorted key range and a large
-    territory is spread over many tasks instead of one. The previous copy at
-    ``path`` is replaced. The number of ranges defaults to the session's
-    ``spark.sql.shuffle.partitions``, which a cluster sizes for its data.
+    territory is spread over many tasks instead of one. ``path`` must be a new
+    folder. Folders are named by a copy of the column, so the files keep the
+    column itself: an empty text or a text of digits comes back as it was. The
+    number of ranges defaults to the session's ``spark.sql.shuffle.partitions``,
+    which a cluster sizes for its data.
     """
     keys = [F.col(k).asc_nulls_first() for k in order_keys]
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(parts, *keys)
-       .sortWithinPartitions(*keys)
-       .write.mode("overwrite")
-       .partitionBy(partition_col)
+    folder = f"{partition_col}_folder"
+    # Never NULL, or the writer would sort the rows again and lose their order.
+    name = F.coalesce(F.nullif(F.col(partition_col).cast("string"), F.lit("")), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    (df.withColumn(folder, name)
+       .repartitionByRange(parts, *keys)
+       .sortWithinPartitions(folder, *keys)
+       .write.partitionBy(folder)
        .parquet(path))

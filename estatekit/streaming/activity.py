@@ -2,9 +2,11 @@
 
 Rows arrive in load order, up to ``MAX_LATENESS`` after the activity they
 record, and may be delivered twice (same ``activity_id``, identical row).
-De-duplication is Spark's ``dropDuplicatesWithinWatermark`` keyed by
-``activity_id``: state is spread by id (no hot key) and is dropped once the
-event-time watermark has passed, so it stays bounded.
+For weekly metrics, de-duplication is Spark's ``dropDuplicatesWithinWatermark``
+keyed by ``activity_id``: state is spread by id (no hot key) and is dropped once
+the event-time watermark has passed, so it stays bounded. The stored activity
+table accepts rows however late they are: each batch is compared with the rows
+stored so far.
 
 Weekly metrics need a distinct count of advertisements, which a streaming
 aggregation cannot keep exactly. Each micro-batch therefore reduces its new,
@@ -52,10 +54,25 @@ def dedupe_activity_stream(stream: DataFrame, lateness: str = MAX_LATENESS) -> D
 
 def start_activity_dedup(stream: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Append de-duplicated activity to a Parquet table, exactly once across restarts."""
-    writer = (dedupe_activity_stream(stream).writeStream
-              .format("parquet").outputMode("append")
-              .option("path", output).option("checkpointLocation", checkpoint))
+    """Append activity to a Parquet table, one row per ``activity_id``, exactly once across restarts.
+
+    Each micro-batch writes ``<output>/batch=<id>`` and leaves out what earlier
+    batches stored. A batch that is replayed after a failure replaces its own
+    output. Stored rows are only read for the batch's range of activity times.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The first folder exists from the start, with no rows, so there is always a table to compare with.
+        if not batch_id:
+            batch.limit(0).write.mode("overwrite").parquet(f"{output}/batch=-1")
+        span = batch.agg(F.min("activity_ts").alias("first"), F.max("activity_ts").alias("last"))
+        stored = (spark.read.schema(f"{ACTIVITY_SCHEMA}, batch bigint").parquet(output)
+                  .where(F.col("batch") < batch_id).join(F.broadcast(span), F.col("activity_ts").between(
+                      F.col("first"), F.col("last"))).select("activity_id"))
+        (batch.dropDuplicates(["activity_id"]).join(stored, "activity_id", "left_anti").select(*batch.columns)
+         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -23,6 +23,9 @@ def data_root() -> str:
 def spark():
     from estatekit.session import build_session
 
+    # Python workers import the library too.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     scratch = tempfile.mkdtemp(prefix="estatekit-tests-")
     session = build_session("estatekit-tests", master="local[4]", shuffle_partitions=4,
                             extra_conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -34,6 +35,11 @@ def test_declared_width_is_enforced(spark):
     with pytest.raises(Exception) as err:
         sinks.replace_table(too_long, "sinktest.w", COLUMNS, f"{where}/w")
     assert "length" in str(err.value).lower() or "exceed" in str(err.value).lower()
+    # Rows of an earlier load survive one that fails.
+    sinks.replace_table(too_long.selectExpr("'ab' AS code", "name", "n"), "sinktest.w", COLUMNS, f"{where}/w")
+    with pytest.raises(Exception):
+        sinks.replace_table(too_long, "sinktest.w", COLUMNS, f"{where}/w")
+    assert [r["code"] for r in spark.table("sinktest.w").collect()] == ["ab"]
 
 
 def test_publish_view_replaces(spark):
@@ -45,16 +51,17 @@ def test_publish_view_replaces(spark):
 
 def test_write_clustered_folders_and_order(spark):
     where = tempfile.mkdtemp(prefix="sink-")
-    rows = [(t, d, i) for t in ("T1", "T2", None) for d in ("D2", "D1") for i in range(5)]
+    rows = [(t, d, i) for t in ("1", "", None) for d in ("D2", "D1") for i in range(5)]
     df = spark.createDataFrame(rows, "Territory string, District string, id int")
     sinks.write_clustered(df, f"{where}/dim", "Territory", ["Territory", "District", "id"], num_partitions=3)
-    folders = sorted(x for x in os.listdir(f"{where}/dim") if x.startswith("Territory="))
-    assert folders == ["Territory=T1", "Territory=T2", "Territory=__HIVE_DEFAULT_PARTITION__"]
-    back = spark.read.parquet(f"{where}/dim")
-    assert back.count() == len(rows)
-    for f in os.listdir(f"{where}/dim/Territory=T1"):
+    folders = sorted(x for x in os.listdir(f"{where}/dim") if x.startswith("Territory_folder="))
+    assert folders == ["Territory_folder=1", "Territory_folder=__HIVE_DEFAULT_PARTITION__"]
+    back = spark.read.schema(df.schema).parquet(f"{where}/dim").select(df.columns)
+    # Digits stay text, and an empty text stays apart from NULL.
+    assert Counter(map(tuple, back.collect())) == Counter(rows)
+    for f in os.listdir(f"{where}/dim/Territory_folder=1"):
         if f.endswith(".parquet"):
-            part = [tuple(r) for r in spark.read.parquet(f"{where}/dim/Territory=T1/{f}").collect()]
+            part = [tuple(r) for r in spark.read.parquet(f"{where}/dim/Territory_folder=1/{f}").collect()]
             assert part == sorted(part)
 
 

@@ -67,6 +67,23 @@ def test_dedup_stream_writes_each_activity_once(spark):
     assert dict(out.dtypes)["activity_ts"] == "timestamp_ntz"
 
 
+def test_dedup_stream_keeps_rows_of_any_lateness(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    late = _activity(3, 1, 0, 5, 92)
+
+    def run():
+        stream = spark.readStream.schema(ACTIVITY).option("recursiveFileLookup", "true") \
+            .option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+        SA.start_activity_dedup(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+
+    for i, rows in enumerate([[_activity(1, 1, 91, 3, 0)], [late]]):
+        _deliver(spark, rows, ACTIVITY, f"{root}/in", i)
+    run()
+    _deliver(spark, [late, _activity(1, 1, 91, 3, 0)], ACTIVITY, f"{root}/in", 8)
+    run()
+    assert sorted(r["activity_id"] for r in spark.read.parquet(f"{root}/out").collect()) == [1, 3]
+
+
 def test_first_agent_stream_late_earlier_event_wins(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     def d(n):

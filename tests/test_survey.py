@@ -6,7 +6,7 @@ import pytest
 
 from estatekit.operators import survey as S
 
-SURVEY_ID = "BB5B1A93-3B0A-47A5-92AE-016828A6F691"
+SURVEY_ID = "7D0C52E4-91AF-4C36-8E1B-5A2F6B90D3C7"
 
 # Made-up questionnaire answers for the test.
 DOCS = [
@@ -54,8 +54,30 @@ def test_matrix_rejects_bad_input(spark, responses, surveys):
         S.survey_matrix(responses, surveys, "dup", SPEC)
     with pytest.raises(ValueError):
         S.survey_matrix(responses, surveys, SURVEY_ID, [])
-    with pytest.raises(ValueError):
-        S.survey_matrix(responses, surveys, SURVEY_ID, [S.Question("$.q9", "q9")])
+
+
+def test_question_without_choices_adds_no_columns(spark, responses, surveys):
+    spec = [*SPEC, S.Question("$.q9", "q9", with_remarks=True)]
+    names = S.survey_column_names(S.responses_for_survey(responses, SURVEY_ID), spec).orderBy("column_order")
+    assert [r["column_name"] for r in names.collect()] == S.survey_matrix(responses, surveys, SURVEY_ID, spec).columns
+    assert S.survey_matrix(responses, surveys, SURVEY_ID, spec).columns[-1] == "q2_Answer"
+
+
+def test_repeat_submission_gives_one_row_of_flags(spark, surveys):
+    # Made-up answers: the same person submits twice.
+    docs = ['{"staffNo":"1","q1":[{"value":"A","selected":true},{"value":"B","selected":false}],"q2":"b"}',
+            '{"staffNo":"1","q1":[{"value":"A","selected":true},{"value":"B","selected":true}],"q2":"a"}']
+    rows = spark.createDataFrame([(i, SURVEY_ID, d) for i, d in enumerate(docs)],
+                                 "id bigint, survey_id string, answer_js string")
+    assert [tuple(r) for r in S.survey_matrix(rows, surveys, SURVEY_ID, SPEC).collect()] == [("1", 1, 1, None, "a,b")]
+
+
+def test_only_single_valid_documents_are_read(spark):
+    # Made-up documents, some deliberately damaged.
+    texts = ['{"staffNo":"1"}', '{"staffNo":"1"} junk', '{"staffNo":"1"}{"staffNo":"2"}', '', '{"a":1,"a":2,"staffNo":"3"}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, answer_js string")
+    got = {r["id"]: r["Respondent"] for r in S.parse_responses(rows).collect()}
+    assert got == {0: "1", 1: None, 2: None, 3: None, 4: "3"}
 
 
 def test_template_restricts_choices(spark, responses, surveys):
