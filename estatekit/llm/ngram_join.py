@@ -31,7 +31,7 @@ from estatekit.llm.shingles import mixed, shingle_set
 WORDS = 5
 SIMILARITY = 0.8
 # Sets of a group of up to this many are compared in one task.
-GROUP_SETS = 2500
+GROUP_SETS = 4000
 CENTRE_SETS = 15
 ROUNDS = 4
 # Ways to cut a set into positions before empty positions are listed as well.
@@ -46,12 +46,13 @@ def allowed(n: np.ndarray | int, percent: int):
 def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the index lists that a set belongs to: one for each position, in one or two size classes.
 
-    A class spans sizes up to a factor of percent ** -3. A pair meets in the class
+    A class spans sizes up to a factor of about 5 / 4. A pair meets in the class
     of its larger set, so a set near the upper end is also listed in the next class.
     Empty positions would bring unrelated sets together. A set with too many of them
     is cut again in another way, as is every similar set that agrees only there.
     """
-    n, width, keys = len(shingles), 3 * math.log(100 / percent), []
+    n, step, keys = len(shingles), math.log(100 / percent), []
+    width = step * max(1, round(math.log(1.25) / step))
     first = int(math.log(n) / width + 1e-9)
     last = int(math.log(n * 100 / percent) / width + 1e-6)
     for size_class in range(first, last + 1):
@@ -123,11 +124,13 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         block = np.zeros((len(sets), 2048), np.float32)
         block[row[a:b], column[a:b] - start] = 1
         both += block @ block.T
-    similar = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
-    np.fill_diagonal(similar, True)
+    similar = np.eye(len(sets), dtype=bool)
+    for i in range(0, len(sets), 256):
+        similar[i:i + 256] |= ((100 + percent) * both[i:i + 256].astype(np.int64)
+                               >= percent * (sizes[i:i + 256, None] + sizes))
     first = np.arange(len(sets))
     while True:
-        nearer = np.where(similar, first, len(sets)).min(1)
+        nearer = np.array([first[row].min() for row in similar])
         nearer = nearer[nearer]
         if (nearer == first).all():
             return first

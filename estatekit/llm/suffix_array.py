@@ -151,7 +151,7 @@ def _by_symbol(text: np.ndarray, positions: np.ndarray) -> list[int]:
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text position, the suffix before its own in ``order`` and how many symbols both share.
 
-    If both suffixes follow the same symbol, the count is one less than at the
+    ``text`` holds bytes plus one, and 0 at its end. If both suffixes follow the same symbol, the count is one less than at the
     position before. Only the others are compared, eight bytes at a time.
     """
     n = len(text)
