@@ -83,5 +83,5 @@ def clean_label(label) -> Column:
     Each run of characters that are neither Unicode letters nor digits becomes
     one ``_``; leading and trailing ``_`` are removed. CJK text and case stay.
     """
-    runs = F.regexp_replace(_col(label), r"[^\p{L}\p{N}]+", "_")
+    runs = F.regexp_replace(_col(label), r"[^\p{L}\p{Nd}]+", "_")
     return F.regexp_replace(runs, r"^_+|_+$", "")
