@@ -39,8 +39,8 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.bars - sum(self.weights[w] for w in found)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, n_words: int, steps: int = 150,
-        rate: float = 0.1, penalty: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
+def fit(rows: list[np.ndarray], grades: np.ndarray, n_words: int, steps: int = 500,
+        rate: float = 0.1, penalty: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising bars by gradient steps (Adam) on the likelihood of ``grades`` (0 .. K-1).
 
     ``rows`` has the word numbers of each document.
