@@ -1,16 +1,15 @@
 """Exact Jaccard join of documents on word n-grams, with the links' components.
 
-Index lists. Two sets with similarity of at least t differ in at most D shingles.
-Each set is cut by hash into D + 1 positions, so similar sets agree in the whole
-content of at least one. The index lists are keyed by position and content: all
-sets that differ there are skipped at once, and a shingle that thousands of
-documents share brings nothing together on its own.
+Index lists. A set's shingles are ordered from rare to common. Two similar sets
+share their first common shingle within the first positions of both, so only those
+positions are indexed, and all later ones are skipped. Lists are cut into blocks by
+set size. A passage that thousands of documents share stands at late positions and
+brings nothing together on its own.
 
 Answers from similar sets. Sets that meet in a list form a group. Inside a large
 group, each set is described by its difference from the group's common content.
-Two sets' distance follows from those short differences. One pass over the group
-answers all pairs whose differences are small, and only sets whose differences
-overlap are looked at again.
+Two sets' distance follows from those short differences. All sets that are close to
+the most central one get its answers; only the others are looked at again.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +34,9 @@ SIMILARITY = 0.8
 GROUP_SETS = 4000
 CENTRE_SETS = 15
 ROUNDS = 4
-# Ways to cut a set into positions before empty positions are listed as well.
-ATTEMPTS = 6
+# Cells of the table that orders shingles by how common they are.
+CELLS = 1 << 20
+COUNTED_SHINGLES = 4_000_000
 
 
 def allowed(n: np.ndarray | int, percent: int):
@@ -43,39 +44,58 @@ def allowed(n: np.ndarray | int, percent: int):
     return n * (100 - percent) // percent
 
 
-def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the index lists that a set belongs to: one for each position, in one or two size classes.
+def commonness(docs: DataFrame, words: int) -> np.ndarray:
+    """For each cell of shingle hashes, the binary logarithm of how often its shingles occur.
 
-    A class spans sizes up to a factor of about 5 / 4. A pair meets in the class
-    of its larger set, so a set near the upper end is also listed in the next class.
-    Empty positions would bring unrelated sets together. A set with too many of them
-    is cut again in another way, as is every similar set that agrees only there.
+    Shingles that stand in only one of the texts that a task reads together count
+    as rare. The table only orders shingles: it decides how much work is skipped,
+    and never which sets are similar.
     """
-    n, step, keys = len(shingles), math.log(100 / percent), []
-    width = step * max(1, round(math.log(1.25) / step))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+            shingles, n = np.unique(np.concatenate(sets), return_counts=True)
+            cells = (shingles[n > 1] % np.uint64(CELLS)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n[n > 1], pa.int64())], names=["cell", "n"])
+
+        for batch in batches:
+            sets, size = [], 0
+            for text in batch.column(0).to_pylist():
+                sets.append(shingle_set(text, words))
+                size += len(sets[-1])
+                if size >= COUNTED_SHINGLES:
+                    yield repeated(sets)
+                    sets, size = [], 0
+            if sets:
+                yield repeated(sets)
+
+    cells = (common.texts_of(docs).select("text").mapInArrow(count, "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    table = np.zeros(CELLS, np.uint8)
+    table[cells["cell"]] = np.log2(cells["n"].astype("float64")).astype(np.uint8)
+    return table
+
+
+def rarest_first(shingles: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The shingles as values that sort them from rare to common, in the same order for every set."""
+    return np.sort(table[shingles % np.uint64(CELLS)].astype(np.uint64) << np.uint64(58) | mixed(shingles) >> np.uint64(6))
+
+
+def index_keys(shingles: np.ndarray, percent: int, table: np.ndarray) -> np.ndarray:
+    """Keys of the index lists that a set belongs to: one for each indexed position, in one or two size classes.
+
+    A similar set lacks at most ``n * (100 - percent) / 100`` of the ``n`` shingles,
+    so one more position than that is enough. A class spans sizes up to a factor
+    of two. A pair meets in the class of its larger set, so a set near the upper
+    end is also listed in the next class.
+    """
+    n, width = len(shingles), math.log(2)
     first = int(math.log(n) / width + 1e-9)
     last = int(math.log(n * 100 / percent) / width + 1e-6)
-    for size_class in range(first, last + 1):
-        largest = math.ceil(math.exp(width * (size_class + 1))) + 1
-        differing = 2 * largest * (100 - percent) // (100 + percent)
-        positions = differing + differing // 8 + 1 + (differing > 0)
-        for attempt in range(ATTEMPTS):
-            salted = mixed(shingles + np.uint64(size_class * ATTEMPTS + attempt))
-            place = (salted % np.uint64(positions)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            here, start = np.unique(place[order], return_index=True)
-            content = np.add.reduceat(mixed(salted[order]), start)
-            keys.append(mixed(content * np.uint64(3) + here.astype(np.uint64)))
-            # Similar sets agree in positions - differing places. With fewer empty ones, one has content.
-            if positions - len(here) < positions - differing:
-                break
-        else:
-            empty = np.setdiff1d(np.arange(positions), here).astype(np.uint64)
-            keys.append(mixed(empty + np.uint64(size_class << 32)))
-    return np.concatenate(keys)
-
-
-def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    indexed = rarest_first(shingles, table)[:n * (100 - percent) // 100 + 1]
+    return np.concatenate([mixed(indexed + np.uint64(size_class)) for size_class in range(first, last + 1)])
+
+
+def shingled(docs: DataFrame, words: int, percent: int, table: Broadcast) -> DataFrame:
     """``doc_id, n_shingles, set_key, lists`` for every row; equal sets share a 64-bit key.
 
     Only the first copy of a set in a task names its lists. A text without words has a null key.
@@ -89,7 +109,7 @@ def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 key = int(mixed(np.add.reduce(mixed(s), keepdims=True)).view(np.int64)[0]) if len(s) else None
                 sizes.append(len(s))
                 keys.append(key)
-                lists.append(index_keys(s, percent).view(np.int64) if len(s) and key not in listed else [])
+                lists.append(index_keys(s, percent, table.value).view(np.int64) if len(s) and key not in listed else [])
                 listed.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
@@ -147,7 +167,7 @@ def compared(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return groups.groupBy(*keys).applyInPandas(compare, "a long, b long")
 
 
-def differences(large: DataFrame, percent: int) -> DataFrame:
+def differences(large: DataFrame, percent: int, table: Broadcast) -> DataFrame:
     """``set_key, grp, slack, lists`` of the sets of large groups, seen from their group's centre.
 
     The centre holds the shingles of most of a few members. With ``d`` shingles of
@@ -172,8 +192,8 @@ def differences(large: DataFrame, percent: int) -> DataFrame:
                 d = np.setxor1d(shingles, centre, assume_unique=True)
                 slack.append(len(shingles) * (100 - percent) - len(d) * (100 + percent))
                 # Similar sets share all but ``allowed`` of a longer difference, so that many and one suffice.
-                order = np.sort(mixed(d.astype(np.int64).view(np.uint64) + np.uint64(grp % (1 << 63))))
-                lists.append(order[:allowed(len(shingles), percent) + 1].view(np.int64))
+                order = rarest_first(d.astype(np.int64).view(np.uint64), table.value)[:allowed(len(shingles), percent) + 1]
+                lists.append(mixed(order + np.uint64(grp % (1 << 63))).view(np.int64))
             yield pd.DataFrame({"set_key": batch["set_key"], "grp": batch["grp"], "slack": slack, "lists": lists})
 
     return common.stored(large.join(centres, "grp").select("set_key", "grp", "shingles", "centre").mapInPandas(
@@ -191,7 +211,7 @@ def compared_in_blocks(large: DataFrame, percent: int) -> DataFrame:
                     ["grp", "low", "high"], percent)
 
 
-def components_of(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def components_of(sets: DataFrame, groups: DataFrame, percent: int, table: Broadcast) -> DataFrame:
     """``node, component`` of the links between the sets of each group.
 
     A group that one task compares has its components at once. Larger groups
@@ -213,11 +233,14 @@ def components_of(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
         if round_ == ROUNDS:
             links.append(common.stored(compared_in_blocks(large, percent), "links"))
             break
-        seen = differences(large, percent)
+        seen = differences(large, percent, table)
         best = seen.groupBy("grp").agg(F.max(F.struct("slack", "set_key")).alias("best"))
-        links.append(seen.join(best, "grp").where(F.col("slack") + F.col("best.slack") >= 0)
-                     .select(F.col("set_key").alias("a"), F.col("best.set_key").alias("b")))
-        groups = connected_components(neighbours(seen.select("set_key", F.explode("lists").alias("list"))))
+        seen = seen.join(best, "grp").withColumn("apart", F.col("slack") + F.col("best.slack") < 0)
+        links.append(seen.where("not apart").select(F.col("set_key").alias("a"), F.col("best.set_key").alias("b")))
+        # Sets that are linked with the most central one are one class already: lists of such sets alone are skipped.
+        lists = seen.select("set_key", "apart", F.explode("lists").alias("list"))
+        unsettled = lists.groupBy("list").agg(F.max("apart").alias("apart")).where("apart").select("list")
+        groups = connected_components(neighbours(lists.join(unsettled, "list", "left_semi")))
     result = links[0]
     for more in links[1:]:
         result = result.unionAll(more)
@@ -233,7 +256,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = int(10
     Shingles and sets are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    described = common.stored(shingled(docs, words, percent), "shingled")
+    table = spark.sparkContext.broadcast(commonness(docs, words))
+    described = common.stored(shingled(docs, words, percent, table), "shingled")
     groups = connected_components(neighbours(described.select("set_key", F.explode("lists").alias("list"))))
     first = (described.join(groups, F.col("set_key") == F.col("node"), "left_semi")
              .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
@@ -246,7 +270,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = int(10
 
     sets = common.stored(common.texts_of(docs).join(first, "doc_id").select("set_key", "text").mapInArrow(
         shingle, "set_key long, shingles array<long>"), "sets")
-    linked = components_of(sets, groups, percent)
+    linked = components_of(sets, groups, percent, table)
     documents = described.select("doc_id", "n_shingles", "set_key").join(
         linked, F.col("set_key") == F.col("node"), "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("class"))

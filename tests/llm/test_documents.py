@@ -92,8 +92,9 @@ def components(sets: dict[int, frozenset], percent: int) -> dict[int, int]:
     return first
 
 
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 @pytest.mark.parametrize("group_sets", [2500, 3])
-def test_similar_documents_match_brute_force(spark, texts, group_sets, monkeypatch):
+def test_similar_documents_match_brute_force(spark, texts, group_sets, n, percent, monkeypatch):
     monkeypatch.setattr(ngram_join, "GROUP_SETS", group_sets)
     rng, base = random.Random(5), made_up(80, 6).split(" ")
     copies = []
@@ -106,10 +107,10 @@ def test_similar_documents_match_brute_force(spark, texts, group_sets, monkeypat
     sets = {}
     for i, t in enumerate(everything):
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
-        sets[i] = frozenset(tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))) if w else frozenset()
+        sets[i] = frozenset(tuple(w[k:k + n]) for k in range(max(1, len(w) - n + 1))) if w else frozenset()
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(everything)], "doc_id long, text string, set_key string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(rows, 3, 90).collect()}
-    expected = components(sets, 90)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(rows, n, percent).collect()}
+    expected = components(sets, percent)
     assert got == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
