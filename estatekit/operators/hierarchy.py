@@ -62,6 +62,17 @@ def area_names(df: DataFrame) -> DataFrame:
     return df.select("hma_code", "hma").distinct()
 
 
+def building_ancestors(snapshot: DataFrame) -> DataFrame:
+    """Each building's estate, area code, district and territory by the four repair maps.
+
+    The maps are chained upwards; after a NULL, everything above it is NULL too.
+    """
+    return (resolve_parent(snapshot, "centabldg", "centaest")
+            .join(resolve_parent(snapshot, "centaest", "hma_code"), "centaest", "left")
+            .join(resolve_parent(snapshot, "hma_code", "district"), "hma_code", "left")
+            .join(resolve_parent(snapshot, "district", "terr"), "district", "left"))
+
+
 def repair_hierarchy(snapshot: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rewrite each row's ancestors from the four repair maps.
 
@@ -72,21 +83,30 @@ def repair_hierarchy(snapshot: DataFrame, carry: Sequence[str] = ()) -> DataFram
     a NULL territory is kept. Repeated rows are not merged. Columns named in
     ``carry`` (e.g. a row weight) pass through from each input row.
     """
-    building_estate = resolve_parent(snapshot, "centabldg", "centaest")
-    estate_area = resolve_parent(snapshot, "centaest", "hma_code")
-    area_district = resolve_parent(snapshot, "hma_code", "district")
-    district_territory = resolve_parent(snapshot, "district", "terr")
-    names = area_names(snapshot)
-    rows = snapshot.select("centabldg", "street", *carry)
-    return (rows
-            .join(building_estate.where(F.col("centaest").isNotNull()), "centabldg")
-            .join(estate_area.where(F.col("hma_code").isNotNull()), "centaest")
-            .join(area_district.where(F.col("district").isNotNull()), "hma_code")
-            .join(district_territory, "district", "left")
-            .join(names, "hma_code")
+    # The maps are chained first, so the raw rows take part in one join only.
+    ancestors = (building_ancestors(snapshot).where("hma_code IS NOT NULL AND district IS NOT NULL")
+                 .join(area_names(snapshot), "hma_code"))
+    return (snapshot.select("centabldg", "street", *carry)
+            .join(ancestors, "centabldg")
             .select(*HIERARCHY_COLUMNS, *carry))
 
 
+def hierarchy_changes(snapshot: DataFrame) -> DataFrame:
+    """For every raw row, its ancestors before and after the repair, and which of them differ.
+
+    NULL is a value of its own. ``dropped`` marks rows that the repair leaves
+    out. An area code with several names does not repeat a row here.
+    """
+    parents = {"centaest": "estate", "hma_code": "area", "district": "district", "terr": "territory"}
+    rows = snapshot.withColumn("hma_code", rtrim_spaces("hma_code"))
+    repaired = building_ancestors(rows).select("centabldg", *[F.col(c).alias(f"new_{c}") for c in parents])
+    compared = [c for old, label in parents.items() for c in (
+        F.col(old), F.col(f"new_{old}"), (~F.col(old).eqNullSafe(F.col(f"new_{old}"))).alias(f"{label}_changed"))]
+    return (rows.select("centabldg", *parents).join(repaired, "centabldg", "left")
+            .select("centabldg", *compared,
+                    (F.col("new_hma_code").isNull() | F.col("new_district").isNull()).alias("dropped")))
+
+
 def estate_names(buildings: DataFrame, estates: DataFrame) -> DataFrame:
     """Chinese and English estate-plus-phase names per building."""
     b = buildings.select(rtrim_spaces("centaest").alias("centaest"), "centabldg", "c_phase", "e_phase")

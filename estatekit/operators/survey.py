@@ -376,3 +376,21 @@ def staff_response_check(staff: DataFrame, responses: DataFrame) -> DataFrame:
                     "response_not_flagged"))
     return (joined.select("staff_no", "has_answered", "responses", status.alias("status"))
             .where(F.col("status").isNotNull()))
+
+
+def response_rate(surveys: DataFrame, staff: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per survey and branch, the staff who answered against the staff flagged as answered.
+
+    Every survey meets every branch, so branches without answers are listed too.
+    Repeat submissions and responses of unknown surveys or staff count nothing.
+    """
+    staff_no = F.when(F.col("has_answered"), F.col("staff_no"))
+    branches = staff.groupBy("branch").agg(F.count_distinct(staff_no).alias("flagged"))
+    answered = (parse_responses(responses.select("survey_id", "answer_js")).where(F.col("Respondent").isNotNull())
+                .select(F.upper("survey_id").alias("survey_id"), F.col("Respondent").alias("staff_no")).distinct()
+                .join(staff.select("staff_no", "branch").distinct(), "staff_no")
+                .groupBy("survey_id", "branch").agg(F.count(F.lit(1)).alias("answered")))
+    return (surveys.select(F.upper("id").alias("survey_id")).distinct().crossJoin(branches)
+            .join(answered, ["survey_id", "branch"], "left")
+            .select("survey_id", "branch", F.coalesce("answered", F.lit(0)).cast("bigint").alias("answered"), "flagged",
+                    F.try_divide(F.coalesce("answered", F.lit(0)), "flagged").cast("double").alias("response_rate")))

@@ -91,6 +91,10 @@ def staff_response_check(spark, data_dir):
                                   read_table(spark, data_dir, "survey_responses"))
 
 
+def survey_response_rate(spark, data_dir):
+    return S.response_rate(*[read_table(spark, data_dir, t) for t in ("survey", "survey_staff", "survey_responses")])
+
+
 # --- the same results as plain SQL, for cross-checking --------------------------
 
 _DEFAULT = "(SELECT id FROM survey ORDER BY start_date, id LIMIT 1)"
@@ -190,3 +194,14 @@ SELECT staff_no, has_answered, responses,
        CASE WHEN has_answered AND responses = 0 THEN 'flagged_without_response'
             ELSE 'response_not_flagged' END AS status
 FROM j WHERE (has_answered AND responses = 0) OR (NOT coalesce(has_answered, false) AND responses > 0)"""
+
+SURVEY_RESPONSE_RATE_SQL = """WITH answers AS (
+  SELECT upper(survey_id) AS survey_id, json_extract_string(CAST(answer_js AS JSON), '$.staffNo') AS staff_no
+  FROM survey_responses WHERE json_valid(answer_js))
+SELECT s.survey_id, b.branch, count(DISTINCT a.staff_no) AS answered,
+       count(DISTINCT CASE WHEN b.has_answered THEN b.staff_no END) AS flagged,
+       CAST(count(DISTINCT a.staff_no) AS DOUBLE)
+         / nullif(count(DISTINCT CASE WHEN b.has_answered THEN b.staff_no END), 0) AS response_rate
+FROM (SELECT DISTINCT upper(id) AS survey_id FROM survey) s CROSS JOIN survey_staff b
+LEFT JOIN answers a ON a.survey_id = s.survey_id AND a.staff_no = b.staff_no
+GROUP BY s.survey_id, b.branch"""

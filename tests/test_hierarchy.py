@@ -58,6 +58,14 @@ def test_repair_chains_greatest_parents(spark):
     ])
 
 
+def test_changes_of_each_raw_row(spark):
+    out = {(r.centabldg, r.centaest): tuple(r)[2:] for r in H.hierarchy_changes(H.stage_snapshot(_raw(spark))).collect()}
+    assert len(out) == len(RAW)
+    assert out["B1", "E1"] == ("E1", False, "H1", "H2", True, "D1", "D2", True, "T1", "T2", True, False)
+    assert out["B4", "E4"] == ("E4", False, "H4", "H4", False, "D3", "D3", False, None, None, False, False)
+    assert out["B5", "E5"] == ("E5", False, None, None, False, "D3", None, True, None, None, False, True)
+
+
 def test_code_with_two_names_doubles_rows(spark):
     rows = [("E1", "B1", "H1", "Alpha", "s1", "D1", "T1"), ("E1", "B1", "H1", "Alpha ", "s1", "D1", "T1")]
     out = H.repair_hierarchy(H.stage_snapshot(_raw(spark, rows))).collect()
