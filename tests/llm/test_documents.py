@@ -155,6 +155,18 @@ def test_credentials_link_their_parts(spark, empty):
     assert credentials.redact(empty).columns == empty.columns and credentials.redact(empty).count() == 0
 
 
+@pytest.mark.parametrize("equals", ["=", " = "])
+def test_both_spellings_of_a_key_file(spark, equals):
+    # The keys below are made up for the test.
+    secret, key = "wJ4/" * 10, "Zk7+" * 21 + "Qg=="
+    texts = [f"aws_access_key_id{equals}AKIA{'Q7' * 8}\naws_secret_access_key{equals}{secret}\n",
+             f"AccountName{equals}estates;AccountKey{equals}{key};Suffix{equals}net"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in credentials.redact(docs).collect()} == {
+        0: f"aws_access_key_id{equals}[access]\naws_secret_access_key{equals}[bare]\n",
+        1: f"[account];AccountKey{equals}[bare];Suffix{equals}net"}
+
+
 def test_toxicity_on_held_out_documents(spark, empty):
     # "grumlo" and the like stand for insults.
     bad, rng = ["grumlo", "vexnit", "snarbo"], random.Random(2)
