@@ -8,7 +8,6 @@ combination that fills the rest most fully, and those pieces are removed.
 from __future__ import annotations
 
 import math
-import zlib
 from typing import Iterator
 
 import numpy as np
@@ -82,7 +81,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     """Tokenize every whole text, add the end id, and cut only documents longer than ``capacity``.
 
     The first piece of a cut document takes the remainder and the others are
-    full. A null or empty text gives one piece with the end id alone.
+    full. A null or empty text gives one piece with the end id alone. ``ids`` holds
+    the piece's token ids as little-endian unsigned 32-bit integers.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -96,38 +96,42 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                     coded += end
                     n = len(coded) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                    rows += [(doc_id, k, a, b - a, zlib.crc32(coded[4 * a:4 * b]))
+                    rows += [(doc_id, k, a, b - a, coded[4 * a:4 * b])
                              for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                    names=["doc_id", "piece", "start", "length", "ids"])
 
-    return common.texts_of(docs).mapInArrow(
-        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return common.texts_of(docs).mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a stored table of pieces.
+    """Add ``sequence_id`` and ``offset`` to a stored table of pieces, whose ``row`` is unique and is dropped.
 
     Pieces are dealt at random into groups of about ``group_pieces``, each
-    packed by one task, so memory stays bounded at any input size. A group
-    leaves at most its last sequences unfilled. Repeated rows are packed as often as they occur.
+    packed by one task, so memory stays bounded at any input size. Only lengths are
+    dealt; the places found are joined to the pieces. A group leaves at most its last
+    sequences unfilled. Repeated documents are packed as often as they occur.
     """
     groups = max(1, math.ceil(pieces.count() / group_pieces))
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("row")  # a repeated task must find the same places
         sequence, offset = pack_lengths(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="_group").assign(sequence_id=key[0] * (1 << 32) + sequence, offset=offset)
+        return pd.DataFrame({"row": rows["row"], "sequence_id": key[0] * (1 << 32) + sequence, "offset": offset})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long"))
-    return dealt.groupBy("_group").applyInPandas(packed, f"{schema}, sequence_id long, offset long")
+    dealt = pieces.select("row", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long").alias("group"))
+    placed = dealt.groupBy("group").applyInPandas(packed, "row long, sequence_id long, offset long")
+    return pieces.join(placed, "row").drop("row")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document, whole or in pieces, in training sequences."""
-    return pack_documents(common.documents(spark, data_dir))
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """The token ids of every document, whole or in pieces, each with its sequence and its offset there."""
+    pieces = token_pieces(docs, common.tokenizer_path()).withColumn("row", F.monotonically_increasing_id())
+    return pack(common.stored(pieces, "pieces"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    return pack(common.stored(token_pieces(docs, common.tokenizer_path()), "pieces"))
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens stand in the training sequences, with a checksum of the ids."""
+    return pack_documents(common.documents(spark, data_dir)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

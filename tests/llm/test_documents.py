@@ -254,6 +254,19 @@ def test_packing_places_every_piece_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+@needs_tokenizer
+def test_packed_pieces_hold_the_tokens(docs, texts):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(common.tokenizer_path())
+    whole.encode_special_tokens = True
+    packed = packing.pack_documents(docs.unionAll(docs.where("doc_id = 3"))).orderBy("doc_id", "piece").collect()
+    assert all(len(r.ids) == 4 * r.length for r in packed)
+    for i, text in enumerate(texts):
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, packing.END_ID], "<u4").tobytes()
+        assert b"".join(r.ids for r in packed if r.doc_id == i) == ids * (2 if i == 3 else 1)
+
+
 def test_packing_finds_full_sequences():
     lengths = np.array([9, 1, 6, 4, 5, 3, 2, 7, 3, 10])
     sequence, offset = packing.pack_lengths(lengths, 10)
