@@ -285,6 +285,9 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document, by ``doc_id``, of each group of near copies."""
+    """``docs`` with only the first document, by ``doc_id``, of each group of near copies.
+
+    Rows without a ``doc_id`` all stay, since none of them can be named first.
+    """
     kept = similar_documents(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionAll(docs.where("doc_id is null"))

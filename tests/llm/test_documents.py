@@ -121,6 +121,12 @@ def test_one_document_of_each_group_stays(docs, empty):
     assert ngram_join.one_of_each(empty).count() == 0
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, made_up(40, 1)), (None, None), (1, made_up(40, 2)), (2, made_up(40, 2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, ngram_join.one_of_each(docs).collect())) == sorted(map(str, docs.where("doc_id is null or doc_id = 1").collect()))
+
+
 def test_perplexity_separates_noise(spark):
     words, rng = made_up(50, 1).split(" "), random.Random(1)
     sentence = lambda: " ".join(rng.choice(words) for _ in range(80))
