@@ -9,30 +9,34 @@ events change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatekit.functions.text import is_blank
+from estatekit.operators.reporting import unit_advertisements
 
 # The form types that carry attribution: form 3 and form 5.
 ATTRIBUTION_FORMS = (3, 5)
 
 
-# Over how many numbers the rows of one unit are spread in a join on units.
-SALTS = 16
+def _first(form: int, when: Column | None = None):
+    of_form = F.col("form_type") == F.lit(form)
+    cand = F.when(of_form if when is None else of_form & when, F.struct("obtained_at", "agent_no"))
+    return F.min(cand)["agent_no"]
 
 
-def _first(form: int):
-    cand = F.when(F.col("form_type") == F.lit(form), F.struct("obtained_at", "agent_no"))
-    return F.min(cand)["agent_no"]
+def usable_events(events: DataFrame, *more: str) -> DataFrame:
+    """The form 3 and form 5 events that name a unit and an agent."""
+    return (events.select("cuntcode", "form_type", "agent_no", "obtained_at", *more)
+            .where(F.col("cuntcode").isNotNull() & F.col("agent_no").isNotNull()
+                   & F.col("form_type").isin(*ATTRIBUTION_FORMS)))
 
 
 def first_agent_per_unit(events: DataFrame) -> DataFrame:
     """``cuntcode, FirstForm3AgentNo, FirstForm5AgentNo`` per unit with any such form."""
-    usable = (events.select("cuntcode", "form_type", "agent_no", "obtained_at")
-              .where(F.col("cuntcode").isNotNull() & F.col("agent_no").isNotNull()
-                     & F.col("form_type").isin(*ATTRIBUTION_FORMS)))
-    return (usable.groupBy("cuntcode")
+    return (usable_events(events).groupBy("cuntcode")
             .agg(_first(3).alias("FirstForm3AgentNo"), _first(5).alias("FirstForm5AgentNo")))
 
 
@@ -42,18 +46,40 @@ def advertised_units(posts: DataFrame, key: str = "cuntcode") -> DataFrame:
             .groupBy(key).agg(F.count_distinct("post_id").alias("posts")))
 
 
-def keep_advertised(left: DataFrame, posts: DataFrame, key: str = "cuntcode") -> DataFrame:
+# Frequent units are looked for among this many; a task of a join on units takes about this many rows of one.
+FREQUENT_UNITS = 1000
+ROWS_A_TASK = 1_000_000
+
+
+def unit_spread(left: DataFrame, key: str = "cuntcode", rows_a_task: int = ROWS_A_TASK) -> dict[str, int]:
+    """Over how many tasks to spread each frequent unit's rows, by its measured number of rows.
+
+    A sketch of one column counts the most frequent units; only those with more
+    than one task's rows are returned, at most FREQUENT_UNITS.
+    """
+    top = left.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{key}`, {FREQUENT_UNITS}, {10 * FREQUENT_UNITS})")).first()[0]
+    return {r["item"]: -(-r["count"] // rows_a_task) for r in top or [] if r["count"] > rows_a_task}
+
+
+def keep_advertised(left: DataFrame, posts: DataFrame, key: str = "cuntcode",
+                    spread: dict[str, int] | None = None) -> DataFrame:
     """Left rows whose unit is advertised; repeats kept, no columns added.
 
     A semi-join against the distinct advertised keys: the many posts of one
-    unit collapse map-side and never multiply left rows. Each key is repeated
-    under SALTS numbers and each left row takes one of them, so a unit with very
-    many left rows is spread over tasks. NULL never matches.
+    unit collapse map-side and never multiply left rows. NULL never matches.
+    ``spread`` comes from :func:`unit_spread` where a unit may have very many left
+    rows: such a unit's key is repeated under as many numbers as its rows need
+    tasks, and each of the rows takes one of them.
     """
-    keys = (posts.select(key).where(F.col(key).isNotNull()).distinct()
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(SALTS)).cast("int"))
-    return salted.join(keys, [key, "_salt"], "left_semi").select(*left.columns)
+    keys = posts.select(key).where(F.col(key).isNotNull()).distinct()
+    if not spread:
+        return left.join(keys, key, "left_semi").select(*left.columns)
+    shares = F.create_map(*[F.lit(x) for item in spread.items() for x in item])
+    parts = F.coalesce(shares[F.col(key)], F.lit(1))
+    keys = keys.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    spread_out = left.withColumn("_part", F.pmod(F.xxhash64(*left.columns), parts).cast("int"))
+    return spread_out.join(keys, [key, "_part"], "left_semi").select(*left.columns)
 
 
 def form_event_quarantine(events: DataFrame, units: DataFrame) -> DataFrame:
@@ -111,3 +137,58 @@ def agent_feed(first_agents: DataFrame, units: DataFrame, posts: DataFrame) -> D
     advertised = keep_advertised(first_agents, posts)
     return (advertised.join(attrs, "cuntcode")
             .select(*[name for name, _ in FEED_COLUMNS]))
+
+
+def feed_changes(events: DataFrame, units: DataFrame, posts: DataFrame, earlier: dt.datetime) -> DataFrame:
+    """Units whose first form 3 or form 5 agent differs between two loads of the feed.
+
+    The earlier load saw only events and activity recorded before ``earlier``,
+    the later one sees all rows. Both states come from one pass: an event obtained
+    long ago but recorded late can replace a first agent. NULL is a value.
+    ``in_earlier_load`` tells a changed unit from a newly fed one.
+    """
+    before = lambda column: F.col(column) < F.lit(f"{earlier:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+    agents = (usable_events(events, "recorded_at").groupBy("cuntcode")
+              .agg(F.bool_or(before("recorded_at")).alias("had_agents"),
+                   *[_first(form, seen).alias(f"{age}_form{form}_agent") for form in ATTRIBUTION_FORMS
+                     for age, seen in (("old", before("recorded_at")), ("new", None))]))
+    advertised = (posts.where(F.col("cuntcode").isNotNull()).groupBy("cuntcode")
+                  .agg(F.bool_or(before("loaded_at")).alias("was_advertised")))
+    fed = F.coalesce(F.col("had_agents") & F.col("was_advertised"), F.lit(False))
+    old = {f"old_form{form}_agent": F.when(F.col("in_earlier_load"), F.col(f"old_form{form}_agent"))
+           for form in ATTRIBUTION_FORMS}
+    same = [F.col(f"old_form{form}_agent").eqNullSafe(F.col(f"new_form{form}_agent")) for form in ATTRIBUTION_FORMS]
+    return (agents.join(advertised, "cuntcode").join(units.select("cuntcode"), "cuntcode", "left_semi")
+            .withColumn("in_earlier_load", fed).withColumns(old).where(~(same[0] & same[1]))
+            .select("cuntcode", "in_earlier_load", "old_form3_agent", "new_form3_agent",
+                    "old_form5_agent", "new_form5_agent"))
+
+
+# An agent's roles at a unit: the scorecard's count and the feed's column.
+AGENT_ROLES = {
+    "first_form3_units": "FirstForm3AgentNo", "first_form5_units": "FirstForm5AgentNo",
+    "only_trust_form3_units": "OnlyTrustForm3AgentNo", "only_trust_form5_units": "OnlyTrustForm5AgentNo",
+    "key_units": "KeyAgentNo",
+}
+
+
+def agent_scorecard(feed: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per agent, the advertised units held in each role and how those units' advertisements do.
+
+    A unit counts once for an agent, whatever roles they have there, and in full for
+    each of its agents. Advertisements are reduced per unit before agents are attached.
+    """
+    named = F.array_distinct(F.array_compact(F.array(*AGENT_ROLES.values())))
+    held = (feed.select("cuntcode", *AGENT_ROLES.values(), F.explode(named).alias("agent_no"))
+            .select("cuntcode", "agent_no", *[F.coalesce(F.col(column) == F.col("agent_no"), F.lit(False))
+                                              .cast("bigint").alias(role) for role, column in AGENT_ROLES.items()]))
+    # A row without an advertisement stands for the unit itself, so it carries the units' counts.
+    is_ad = F.col("post_id").isNotNull()
+    per_ad = (unit_advertisements(posts).join(held, "cuntcode").groupBy("agent_no", "post_id")
+              .agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("units"),
+                   *[F.sum(role).alias(role) for role in AGENT_ROLES]))
+    return (per_ad.groupBy("agent_no")
+            .agg(*[F.sum(F.when(~is_ad, F.col(c))).alias(c) for c in ("units", *AGENT_ROLES)],
+                 F.count("post_id").alias("ads"),
+                 F.coalesce(F.sum(F.when(is_ad, F.col("hits"))), F.lit(0)).cast("bigint").alias("hits"))
+            .withColumn("hit_rate", F.col("hits").cast("double") / F.col("ads").cast("double")))

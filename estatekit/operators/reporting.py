@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatekit.functions.dates import week_start
@@ -105,6 +105,78 @@ def week_over_week_change(metrics: DataFrame) -> DataFrame:
                     (F.col("hits") - F.col("prev_hits")).alias("hits_change")))
 
 
+def unit_advertisements(activity: DataFrame, *keys: str) -> DataFrame:
+    """Hits of every (``keys``, unit, advertisement), and one more row per (``keys``, unit) with a NULL ``post_id``.
+
+    The extra row stands for the unit itself. Once units are joined to groups, the
+    groups' advertisements and units are then both plain row counts, which combine
+    before each shuffle, so neither needs a distinct count of its own.
+    """
+    rows = activity.select("activity_id", "cuntcode", "post_id", "hits", *keys)
+    per_ad, per_unit = ([F.col(c) for c in (*keys, "cuntcode", *ad)] for ad in (["post_id"], []))
+    return (dedupe_activity(rows).groupingSets([per_ad, per_unit], *per_ad)
+            .agg(F.sum("hits").alias("hits")))
+
+
+def _advertising_figures(per_ad: DataFrame, *keys: str) -> DataFrame:
+    """``ads, units, hits, hit_rate`` per group from rows of :func:`unit_advertisements` with ``keys`` added."""
+    is_ad = F.col("post_id").isNotNull()
+    return (per_ad.groupBy(*keys, "post_id").agg(F.count(F.lit(1)).alias("units"), F.sum("hits").alias("hits"))
+            .groupBy(*keys)
+            .agg(F.count("post_id").alias("ads"), F.sum(F.when(~is_ad, F.col("units"))).alias("units"),
+                 F.coalesce(F.sum(F.when(is_ad, F.col("hits"))), F.lit(0)).cast("bigint").alias("hits"))
+            .withColumn("hit_rate", F.col("hits").cast("double") / F.col("ads").cast("double")))
+
+
+def advertising_drilldown(activity: DataFrame, dimension: DataFrame,
+                          keys: Sequence[str] = ("Territory", "District", "HMA", "Street", "cestcode")) -> DataFrame:
+    """Weekly advertisements, units, hits and hit rate at every level of the unit dimension.
+
+    Level ``n`` groups by the first ``n`` of ``keys`` and leaves the others NULL.
+    A unit that the dimension lists under several districts counts in each of
+    them and once in their common territory. Level 0 covers all activity, also
+    that of units outside the dimension.
+    """
+    def group(level: int) -> Column:
+        return F.struct(F.lit(level).alias("level"), *[
+            (F.col(k) if i < level else F.lit(None).cast("string")).alias(k) for i, k in enumerate(keys)])
+
+    # A unit has few groups: those of one building's rows.
+    groups = (dimension.select("cuntcode", *keys).distinct()
+              .select("cuntcode", F.explode(F.array(*[group(n) for n in range(1, len(keys) + 1)])).alias("group"))
+              .groupBy("cuntcode").agg(F.collect_set("group").alias("groups")))
+    everything = F.array(F.struct(F.lit(0).alias("level"), *[F.lit(None).cast("string").alias(k) for k in keys]))
+    per_ad = (unit_advertisements(activity.withColumn("week", week_start("activity_ts")), "week")
+              .join(groups, "cuntcode", "left")
+              .select("week", "post_id", "hits", F.explode(
+                  F.when(F.col("groups").isNull(), everything).otherwise(F.concat(everything, "groups"))).alias("group"))
+              .select("week", "group.*", "post_id", "hits"))
+    return _advertising_figures(per_ad, "week", "level", *keys)
+
+
+def weekly_metrics_by_load(activity: DataFrame) -> DataFrame:
+    """Weekly metrics as they were known at the end of each load date.
+
+    One row per (district, week, load date) on which activity of that district and
+    week was loaded; the figures cover all that was loaded until then. An
+    advertisement is counted on the first date that brings it, so the running
+    count needs no distinct count for each date.
+    """
+    rows = with_district_week(
+        dedupe_activity(activity.select("activity_id", "post_id", "district", "activity_ts", "hits", "loaded_at")))
+    first_load = F.min("load_date").over(Window.partitionBy("district", "week", "post_id"))
+    so_far = (Window.partitionBy("district", "week").orderBy("load_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.groupBy("district", "week", "post_id", F.to_date("loaded_at").alias("load_date"))
+            .agg(F.sum("hits").alias("hits"))
+            .withColumn("new_ad", (F.col("load_date") == first_load).cast("bigint"))
+            .groupBy("district", "week", "load_date")
+            .agg(F.sum("new_ad").alias("ads"), F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"))
+            .withColumns({"ads": F.sum("ads").over(so_far), "hits": F.sum("hits").over(so_far)})
+            .withColumn("hit_rate", F.col("hits").cast("double") / F.col("ads").cast("double"))
+            .select("district", "week", "load_date", "ads", "hits", "hit_rate"))
+
+
 def late_activity(activity: DataFrame, max_delay_seconds: int = 172_800) -> DataFrame:
     """Rows loaded more than ``max_delay_seconds`` after the time they record."""
     late = activity.where(

@@ -60,12 +60,15 @@ def _variant_type(doc: str, path: str) -> Column:
 def parsed_document(responses: DataFrame) -> Column:
     """``answer_js`` as a variant, or NULL if it isn't exactly one valid JSON document.
 
-    Inside brackets, text after the document makes the whole invalid, and an
-    empty text gives no element. A repeated key is valid JSON; its last value counts.
+    The parser ignores what follows the first document. Inside brackets such a rest
+    makes the whole invalid, unless it closes the bracket itself; inside braces it
+    would have to start with a brace instead. A text that passes both ways, as the only
+    element, is one document. A repeated key is valid JSON; its last value counts.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     documents = "try_variant_get(try_parse_json(concat('[', answer_js, '\\n]')), '$', 'array<variant>')"
-    return F.expr(f"CASE WHEN size({documents}) = 1 THEN {documents}[0] END")
+    alone = "try_parse_json(concat('{\"doc\": ', answer_js, '\\n}')) IS NOT NULL"
+    return F.expr(f"CASE WHEN size({documents}) = 1 AND {alone} THEN {documents}[0] END")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -364,6 +367,46 @@ def choice_frequencies(responses: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("selected"), F.col("Respondent"))).alias("respondents")))
 
 
+def picked_choices(responses: DataFrame) -> DataFrame:
+    """Distinct ``survey_id, Respondent, question, label`` of the choices that respondents selected.
+
+    Questions are the top-level keys ``q<digits>`` that hold a list. Each element is
+    read on its own, so one that is not a choice does not hide the others. Choices
+    without a label and nested options are left out.
+    """
+    entries = (valid_responses(responses.select("survey_id", "answer_js"))
+               .select(F.upper("survey_id").alias("survey_id"), "Respondent",
+                       F.explode(F.expr("try_variant_get(doc, '$', 'map<string,variant>')")).alias("question", "value"))
+               .where(F.col("question").rlike("^q[0-9]+$")))
+    return (entries.select("survey_id", "Respondent", "question",
+                           F.explode(F.expr("try_variant_get(value, '$', 'array<variant>')")).alias("c"))
+            .where((_variant_type("c", "$.selected") == "BOOLEAN") & _variant_get("c", "$.selected", "boolean"))
+            .select("survey_id", "Respondent", "question", _variant_get("c", "$.value", "string").alias("label"))
+            .where(F.col("label").isNotNull()).distinct())
+
+
+def choice_crosstab(responses: DataFrame) -> DataFrame:
+    """How many respondents picked a choice of one question together with a choice of another.
+
+    All of a respondent's submissions to a survey count as one set of picks, and
+    pairs are formed within that set, so no join of picks with picks is needed.
+    ``share_of_a`` is the part of those who picked the first choice.
+    """
+    picks = picked_choices(responses)
+    sets = picks.groupBy("survey_id", "Respondent").agg(F.collect_list(F.struct("question", "label")).alias("picks"))
+    pairs = (sets.select("survey_id", "picks", F.explode("picks").alias("a"))
+             .select("survey_id", "a", F.explode(F.filter("picks", lambda b: b["question"] > F.col("a.question"))).alias("b"))
+             .groupBy("survey_id", F.col("a.question").alias("question_a"), F.col("a.label").alias("label_a"),
+                      F.col("b.question").alias("question_b"), F.col("b.label").alias("label_b"))
+             .agg(F.count(F.lit(1)).alias("picked_both")))
+    alone = picks.groupBy("survey_id", "question", "label").agg(F.count(F.lit(1)).alias("picked"))
+    for side in "ab":
+        pairs = pairs.join(alone.toDF("survey_id", f"question_{side}", f"label_{side}", f"picked_{side}"),
+                           ["survey_id", f"question_{side}", f"label_{side}"])
+    return pairs.select("survey_id", "question_a", "label_a", "question_b", "label_b", "picked_both", "picked_a",
+                        "picked_b", (F.col("picked_both") / F.col("picked_a")).alias("share_of_a"))
+
+
 def staff_response_check(staff: DataFrame, responses: DataFrame) -> DataFrame:
     """Staff whose answered flag disagrees with the responses stored for them."""
     parsed = parse_responses(responses.select("id", "answer_js"))
@@ -386,7 +429,7 @@ def response_rate(surveys: DataFrame, staff: DataFrame, responses: DataFrame) ->
     """
     staff_no = F.when(F.col("has_answered"), F.col("staff_no"))
     branches = staff.groupBy("branch").agg(F.count_distinct(staff_no).alias("flagged"))
-    answered = (parse_responses(responses.select("survey_id", "answer_js")).where(F.col("Respondent").isNotNull())
+    answered = (valid_responses(responses.select("survey_id", "answer_js"))
                 .select(F.upper("survey_id").alias("survey_id"), F.col("Respondent").alias("staff_no")).distinct()
                 .join(staff.select("staff_no", "branch").distinct(), "staff_no")
                 .groupBy("survey_id", "branch").agg(F.count(F.lit(1)).alias("answered")))

@@ -94,26 +94,54 @@ def _with_menu(video: DataFrame, menu: DataFrame) -> DataFrame:
                       "menu_id", "left")
 
 
-def update_videos(video: DataFrame, menu: DataFrame, changes: DataFrame) -> DataFrame:
+def compliance_text(video: DataFrame, menu: DataFrame, changes: DataFrame) -> DataFrame:
+    """``video_id, title_note, description_note`` of every listed, eligible video with a menu row.
+
+    Built from ids, dates and the change list alone. The description's note is NULL if
+    the shoot date or the advertisement date is.
+    """
+    short = video.where(is_eligible()).select("video_id", "menu_id", "shoot_date")
+    return (listings_per_video(changes).join(short, "video_id").join(menu.select("menu_id", "video_date"), "menu_id")
+            .select("video_id", _titles_suffix(F.col("listings")).alias("title_note"),
+                    F.repeat(description_annotation("shoot_date", "video_date"), F.size("listings"))
+                    .alias("description_note")))
+
+
+def update_videos(video: DataFrame, menu: DataFrame, changes: DataFrame, keep_on_null: bool = False) -> DataFrame:
     """Apply the compliance text to every listed, eligible video with a menu row.
 
     ``changes`` holds accepted change-list rows ``(seq, adv_num, video_id)``.
     A video listed k times gets k title notes and k description notes, in
-    ``seq`` order (so a rerun on the output appends again). A NULL
-    description or date makes the new description NULL; the title still
-    changes. Row count and all other rows are unchanged.
+    ``seq`` order (so a rerun on the output appends again). A missing date makes the
+    new description NULL, or leaves it as it was with ``keep_on_null``; the title
+    still changes. Row count and all other rows are unchanged. The notes are settled
+    first, so each video's long text takes part in one join only.
+    """
+    notes = compliance_text(video, menu, changes).withColumn("listed", F.lit(True))
+    described = F.concat("video_description", "description_note")
+    new = {"video_title": F.concat("video_title", "title_note"),
+           "video_description": F.coalesce(described, "video_description") if keep_on_null else described}
+    return (video.join(notes, "video_id", "left")
+            .withColumns({c: F.when(F.col("listed"), text).otherwise(F.col(c)) for c, text in new.items()})
+            .select(*VIDEO_COLUMNS))
+
+
+def compliance_gaps(updated: DataFrame, menu: DataFrame, changes: DataFrame) -> DataFrame:
+    """Eligible videos whose text still lacks the property number or one of their present dates.
+
+    ``updated`` is the video table after the update. A note with other dates doesn't
+    count, nor does a note when the date itself is missing. ``listed`` tells whether
+    the change list names the video.
     """
-    listed = listings_per_video(changes)
-    joined = _with_menu(video, menu).join(listed, "video_id", "left")
-    apply = is_eligible() & F.coalesce(F.col("_has_menu"), F.lit(False)) & F.col("listings").isNotNull()
-    n = F.size("listings")
-    new_title = F.concat("video_title", _titles_suffix(F.col("listings")))
-    new_desc = F.concat("video_description",
-                        F.repeat(description_annotation("shoot_date", "video_date"), n))
-    return joined.select(
-        "video_id", "menu_id", "type", "code", "shoot_date",
-        F.when(apply, new_title).otherwise(F.col("video_title")).alias("video_title"),
-        F.when(apply, new_desc).otherwise(F.col("video_description")).alias("video_description"))
+    lacks = lambda text, wanted: ~F.coalesce(F.contains(F.col(text), wanted), F.lit(False))
+    gaps = {"no_number": lacks("video_title", F.lit("(" + PROPERTY_NUMBER_LABEL)),
+            "no_shoot_date": lacks("video_description", F.concat(F.lit(SHOOT_DATE_LABEL), iso_date("shoot_date"))),
+            "no_video_date": lacks("video_description", F.concat(F.lit(AD_DATE_LABEL), iso_date("video_date")))}
+    dates = (updated.where(is_eligible()).select("video_id", "menu_id").join(menu.select("menu_id", "video_date"), "menu_id")
+             .join(changes.select("video_id", F.lit(True).alias("listed")).distinct(), "video_id", "left")
+             .select("video_id", "video_date", F.coalesce("listed", F.lit(False)).alias("listed")))
+    return (updated.join(dates, "video_id").withColumns(gaps).where(" OR ".join(gaps))
+            .select("video_id", "listed", *gaps, "video_title", "video_description"))
 
 
 def video_update_audit(video: DataFrame, menu: DataFrame, sheet_rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estatekit.operators import attribution as A
@@ -15,8 +17,8 @@ def first_agent_per_unit(spark, data_dir):
 
 
 def keep_advertised(spark, data_dir):
-    return A.keep_advertised(read_table(spark, data_dir, "form_events"),
-                             read_table(spark, data_dir, "post_activity"))
+    events = read_table(spark, data_dir, "form_events")
+    return A.keep_advertised(events, read_table(spark, data_dir, "post_activity"), spread=A.unit_spread(events))
 
 
 def advertised_units(spark, data_dir):
@@ -32,6 +34,22 @@ def agent_first_form_counts(spark, data_dir):
     return A.agent_first_form_counts(first_agent_per_unit(spark, data_dir))
 
 
+# When the feed was last loaded, for comparing it with the present one.
+EARLIER_LOAD = dt.datetime(2024, 4, 1)
+
+
+def feed_changes(spark: SparkSession, data_dir: str, earlier: dt.datetime = EARLIER_LOAD) -> DataFrame:
+    """Units whose first agents changed since the feed was loaded at ``earlier``."""
+    return A.feed_changes(*[read_table(spark, data_dir, t) for t in ("form_events", "cenunit", "post_activity")], earlier)
+
+
+def agent_scorecard(spark, data_dir):
+    """The figures by which agents are scored, over the present feed."""
+    posts = read_table(spark, data_dir, "post_activity")
+    return A.agent_scorecard(A.agent_feed(first_agent_per_unit(spark, data_dir), read_table(spark, data_dir, "cenunit"),
+                                          posts), posts)
+
+
 def agent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled feed: attribution of advertised units, fully replacing the stored table.
 
@@ -91,3 +109,34 @@ SELECT f.cuntcode, u.status_category AS StatusCategory, u.status_category_name A
        u.key_agent_no AS KeyAgentNo
 FROM firsts f JOIN cenunit u ON u.cuntcode = f.cuntcode
 WHERE f.cuntcode IN (SELECT cuntcode FROM post_activity WHERE cuntcode IS NOT NULL)"""
+
+_FEED = """{age}feed AS (
+  SELECT f.cuntcode, min(struct_pack(t := obtained_at, a := agent_no)) FILTER (WHERE form_type = 3).a AS form3,
+         min(struct_pack(t := obtained_at, a := agent_no)) FILTER (WHERE form_type = 5).a AS form5
+  FROM form_events f JOIN cenunit USING (cuntcode)
+  WHERE agent_no IS NOT NULL AND form_type IN (3, 5) AND recorded_at < {until}
+    AND f.cuntcode IN (SELECT cuntcode FROM post_activity WHERE loaded_at < {until})
+  GROUP BY f.cuntcode)"""
+
+FEED_CHANGES_SQL = f"""WITH {_FEED.format(age='old_', until="TIMESTAMP '2024-04-01'")},
+{_FEED.format(age='new_', until="TIMESTAMP 'infinity'")}
+SELECT n.cuntcode, o.cuntcode IS NOT NULL AS in_earlier_load, o.form3 AS old_form3_agent, n.form3 AS new_form3_agent,
+       o.form5 AS old_form5_agent, n.form5 AS new_form5_agent
+FROM new_feed n LEFT JOIN old_feed o USING (cuntcode)
+WHERE o.form3 IS DISTINCT FROM n.form3 OR o.form5 IS DISTINCT FROM n.form5"""
+
+AGENT_SCORECARD_SQL = f"""WITH feed AS ({AGENT_FEED_SQL}),
+roles AS (UNPIVOT feed ON FirstForm3AgentNo, FirstForm5AgentNo, OnlyTrustForm3AgentNo, OnlyTrustForm5AgentNo, KeyAgentNo
+          INTO NAME role VALUE agent_no),
+counts AS (
+  SELECT agent_no, count(DISTINCT cuntcode) AS units, count(*) FILTER (WHERE role = 'FirstForm3AgentNo') AS first_form3_units,
+         count(*) FILTER (WHERE role = 'FirstForm5AgentNo') AS first_form5_units,
+         count(*) FILTER (WHERE role = 'OnlyTrustForm3AgentNo') AS only_trust_form3_units,
+         count(*) FILTER (WHERE role = 'OnlyTrustForm5AgentNo') AS only_trust_form5_units,
+         count(*) FILTER (WHERE role = 'KeyAgentNo') AS key_units
+  FROM roles GROUP BY agent_no),
+results AS (
+  SELECT agent_no, count(DISTINCT post_id) AS ads, CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits
+  FROM (SELECT DISTINCT agent_no, cuntcode FROM roles)
+  JOIN (SELECT DISTINCT activity_id, post_id, cuntcode, hits FROM post_activity) USING (cuntcode) GROUP BY agent_no)
+SELECT counts.*, ads, hits, hits / ads AS hit_rate FROM counts JOIN results USING (agent_no)"""

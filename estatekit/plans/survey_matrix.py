@@ -86,6 +86,11 @@ def choice_frequencies(spark, data_dir):
     return S.choice_frequencies(read_table(spark, data_dir, "survey_responses"))
 
 
+def choice_crosstab(spark, data_dir):
+    """How the choices of one question go together with those of another, for every survey."""
+    return S.choice_crosstab(read_table(spark, data_dir, "survey_responses"))
+
+
 def staff_response_check(spark, data_dir):
     return S.staff_response_check(read_table(spark, data_dir, "survey_staff"),
                                   read_table(spark, data_dir, "survey_responses"))
@@ -197,7 +202,8 @@ FROM j WHERE (has_answered AND responses = 0) OR (NOT coalesce(has_answered, fal
 
 SURVEY_RESPONSE_RATE_SQL = """WITH answers AS (
   SELECT upper(survey_id) AS survey_id, json_extract_string(CAST(answer_js AS JSON), '$.staffNo') AS staff_no
-  FROM survey_responses WHERE json_valid(answer_js))
+  FROM survey_responses
+  WHERE json_type(CASE WHEN json_valid(answer_js) THEN CAST(answer_js AS JSON) END, '$.staffNo') = 'VARCHAR')
 SELECT s.survey_id, b.branch, count(DISTINCT a.staff_no) AS answered,
        count(DISTINCT CASE WHEN b.has_answered THEN b.staff_no END) AS flagged,
        CAST(count(DISTINCT a.staff_no) AS DOUBLE)
@@ -205,3 +211,21 @@ SELECT s.survey_id, b.branch, count(DISTINCT a.staff_no) AS answered,
 FROM (SELECT DISTINCT upper(id) AS survey_id FROM survey) s CROSS JOIN survey_staff b
 LEFT JOIN answers a ON a.survey_id = s.survey_id AND a.staff_no = b.staff_no
 GROUP BY s.survey_id, b.branch"""
+
+CHOICE_CROSSTAB_SQL = f"""WITH {_VALID},
+k AS (SELECT upper(survey_id) AS survey_id, staff_no, j, unnest(json_keys(j)) AS question FROM vs),
+q AS (SELECT survey_id, staff_no, question, json_extract(j, '$."' || question || '"') AS arr FROM k
+      WHERE regexp_full_match(question, 'q[0-9]+')),
+e AS (SELECT survey_id, staff_no, question, unnest(json_extract(arr, '$[*]')) AS el FROM q WHERE json_type(arr) = 'ARRAY'),
+picks AS (SELECT DISTINCT survey_id, staff_no, question, json_extract_string(el, '$.value') AS label FROM e
+          WHERE json_extract_string(el, '$.selected') = 'true' AND json_extract_string(el, '$.value') IS NOT NULL),
+alone AS (SELECT survey_id, question, label, count(*) AS picked FROM picks GROUP BY ALL),
+both_ AS (SELECT a.survey_id, a.question AS question_a, a.label AS label_a, b.question AS question_b,
+                 b.label AS label_b, count(*) AS picked_both
+          FROM picks a JOIN picks b ON b.survey_id = a.survey_id AND b.staff_no = a.staff_no AND b.question > a.question
+          GROUP BY ALL)
+SELECT p.survey_id, question_a, label_a, question_b, label_b, picked_both, a.picked AS picked_a, b.picked AS picked_b,
+       picked_both / a.picked AS share_of_a
+FROM both_ p
+JOIN alone a ON a.survey_id = p.survey_id AND a.question = question_a AND a.label = label_a
+JOIN alone b ON b.survey_id = p.survey_id AND b.question = question_b AND b.label = label_b"""

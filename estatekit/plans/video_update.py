@@ -45,16 +45,18 @@ def video_preview(spark, data_dir):
     return U.preview(read_table(spark, data_dir, "video"), 100, order_by="video_id")
 
 
-def video_update(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def video_update(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                 keep_on_null: bool = False) -> DataFrame:
     """Apply the change list and write a new full snapshot of the video table.
 
     The snapshot goes to a new folder per run (inputs are never overwritten);
-    change-list rows missing a field are written beside it as rejects.
+    change-list rows missing a field are written beside it as rejects. A missing date
+    erases the description unless ``keep_on_null`` is set.
     Returns the new snapshot read back.
     """
     accepted, rejected = U.read_change_list(read_table(spark, data_dir, "video_changes"))
     updated = U.update_videos(read_table(spark, data_dir, "video"), read_table(spark, data_dir, "menu"),
-                              accepted)
+                              accepted, keep_on_null)
     _, folder = job_database(spark, data_dir)
     run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     target = f"{folder}/video_snapshots/run={run}"
@@ -63,6 +65,12 @@ def video_update(spark: SparkSession, data_dir: str, run_id: str | None = None)
     return spark.read.parquet(f"{target}/video").select(*U.VIDEO_COLUMNS)
 
 
+def video_compliance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the update without losing any description, then list what eligible videos still lack."""
+    return U.compliance_gaps(video_update(spark, data_dir, keep_on_null=True), read_table(spark, data_dir, "menu"),
+                             read_change_list(spark, data_dir))
+
+
 # --- the same results as plain SQL, for cross-checking --------------------------
 
 ELIGIBLE_VIDEOS_SQL = "SELECT * FROM video WHERE type = 0 AND rtrim(code, ' ') <> ''"
@@ -110,3 +118,20 @@ SELECT video_id, menu_id, type, code, shoot_date,
 FROM j"""
 
 VIDEO_PREVIEW_SQL = "SELECT * FROM video ORDER BY video_id LIMIT 100"
+
+VIDEO_COMPLIANCE_GAPS_SQL = """WITH notes AS (
+  SELECT video_id, count(*) AS n, string_agg(' (物業編號: ' || adv_num || ')', '' ORDER BY seq) AS numbers
+  FROM video_changes WHERE adv_num IS NOT NULL GROUP BY video_id),
+dated AS (
+  SELECT v.video_id, n IS NOT NULL AS listed, video_title || coalesce(numbers, '') AS video_title,
+         '拍攝日期: ' || strftime(shoot_date, '%Y-%m-%d') AS shot, '廣告日期: ' || strftime(video_date, '%Y-%m-%d') AS aired,
+         video_description || coalesce(repeat(chr(13) || chr(13) || shot || chr(13) || aired, CAST(n AS INTEGER)), '')
+           AS video_description
+  FROM video v JOIN menu USING (menu_id) LEFT JOIN notes USING (video_id)
+  WHERE type = 0 AND rtrim(code, ' ') <> ''),
+gaps AS (
+  SELECT video_id, listed, NOT coalesce(contains(video_title, '(物業編號: '), false) AS no_number,
+         NOT coalesce(contains(video_description, shot), false) AS no_shoot_date,
+         NOT coalesce(contains(video_description, aired), false) AS no_video_date, video_title, video_description
+  FROM dated)
+SELECT * FROM gaps WHERE no_number OR no_shoot_date OR no_video_date"""

@@ -81,6 +81,11 @@ def publish_view(spark: SparkSession, view: str, select_sql: str) -> None:
     spark.sql(f"CREATE VIEW {view} AS {select_sql}")
 
 
+def point_view(spark: SparkSession, view: str, select_sql: str) -> None:
+    """Switch the view to ``select_sql`` in one step: readers see the old rows or the new ones."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_check_name(view)} AS {select_sql}")
+
+
 def write_clustered(df: DataFrame, path: str, partition_col: str, order_keys: Sequence[str],
                     num_partitions: int | None = None) -> None:
     """Store for drill-down: one folder per ``partition_col`` value, rows ordered by ``order_keys``.
@@ -88,16 +93,16 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, order_keys: Se
     Rows are range-partitioned on the drill-down keys and sorted within each
     task, so every file holds one contiguous, sorted key range and a large
     territory is spread over many tasks instead of one. ``path`` must be a new
-    folder. Folders are named by a copy of the column, so the files keep the
-    column itself: an empty text or a text of digits comes back as it was. The
+    folder. Folders are named ``is-<value>``, or ``none`` for NULL, so an empty text and
+    NULL have a folder each, and the files keep the column itself. The
     number of ranges defaults to the session's ``spark.sql.shuffle.partitions``,
     which a cluster sizes for its data.
     """
     keys = [F.col(k).asc_nulls_first() for k in order_keys]
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folder = f"{partition_col}_folder"
-    # Never NULL, or the writer would sort the rows again and lose their order.
-    name = F.coalesce(F.nullif(F.col(partition_col).cast("string"), F.lit("")), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    # Never NULL or empty, or the writer would sort the rows again and lose their order.
+    name = F.coalesce(F.concat(F.lit("is-"), F.col(partition_col).cast("string")), F.lit("none"))
     (df.withColumn(folder, name)
        .repartitionByRange(parts, *keys)
        .sortWithinPartitions(folder, *keys)

@@ -52,25 +52,33 @@ def dedupe_activity_stream(stream: DataFrame, lateness: str = MAX_LATENESS) -> D
             .drop("_event_time"))
 
 
+def stored_activity(spark: SparkSession, output: str, batches: bool = False) -> DataFrame:
+    """The activity stored by :func:`start_activity_dedup`; ``batches`` adds the folders' batch and date."""
+    rows = spark.read.schema(f"{ACTIVITY_SCHEMA}, batch bigint, activity_date date").parquet(output)
+    return rows if batches else rows.drop("batch", "activity_date")
+
+
 def start_activity_dedup(stream: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Append activity to a Parquet table, one row per ``activity_id``, exactly once across restarts.
 
-    Each micro-batch writes ``<output>/batch=<id>`` and leaves out what earlier
-    batches stored. A batch that is replayed after a failure replaces its own
-    output. Stored rows are only read for the batch's range of activity times.
+    Each micro-batch writes ``<output>/batch=<id>``, split by activity date, and leaves
+    out what earlier batches stored. A batch that is replayed after a failure replaces
+    its own output. However late rows are, only the stored dates between a batch's first
+    and last one are read. Read the table with :func:`stored_activity`.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, day = batch.sparkSession, F.to_date("activity_ts")
         # The first folder exists from the start, with no rows, so there is always a table to compare with.
         if not batch_id:
-            batch.limit(0).write.mode("overwrite").parquet(f"{output}/batch=-1")
-        span = batch.agg(F.min("activity_ts").alias("first"), F.max("activity_ts").alias("last"))
-        stored = (spark.read.schema(f"{ACTIVITY_SCHEMA}, batch bigint").parquet(output)
-                  .where(F.col("batch") < batch_id).join(F.broadcast(span), F.col("activity_ts").between(
-                      F.col("first"), F.col("last"))).select("activity_id"))
-        (batch.dropDuplicates(["activity_id"]).join(stored, "activity_id", "left_anti").select(*batch.columns)
-         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+            batch.limit(0).write.mode("overwrite").parquet(f"{output}/batch=-1/activity_date=1970-01-01")
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        stored = (stored_activity(spark, output, batches=True)
+                  .where((F.col("batch") < batch_id) & F.col("activity_date").between(F.lit(first), F.lit(last)))
+                  .select("activity_id"))
+        (batch.dropDuplicates(["activity_id"]).join(stored, "activity_id", "left_anti")
+         .select(*batch.columns, day.alias("activity_date"))
+         .write.mode("overwrite").partitionBy("activity_date").parquet(f"{output}/batch={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

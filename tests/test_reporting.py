@@ -8,6 +8,7 @@ import random
 import numpy as np
 
 from estatekit.operators import reporting as R
+from estatekit.plans import weekly_report as W
 
 SCHEMA = ("activity_id bigint, post_id bigint, cuntcode string, district string, activity_ts timestamp_ntz, "
           "hits bigint, channel string, loaded_at timestamp_ntz")
@@ -87,3 +88,55 @@ def test_held_out_week_beats_mean_on_trend(spark):
     err = np.mean([abs(fc[d] - truth[d]) for d in truth])
     mean_err = np.mean([abs(np.mean([h for dd, _, _, h, _ in rows if dd == d]) - truth[d]) for d in truth])
     assert err < 5 and err < mean_err / 5
+
+
+DIMENSION = "cuntcode string, Territory string, District string, HMA string, Street string, cestcode string"
+
+
+def test_drilldown_counts_a_unit_once_in_each_of_its_groups(spark):
+    # U1 lies in two districts of one territory and is listed twice in the first; U2's district is unknown.
+    dimension = spark.createDataFrame(
+        [("U1", "T", "D1", "A", "S", "e"), ("U1", "T", "D1", "A", "S", "e"), ("U1", "T", "D2", "A", "S", "e"),
+         ("U2", "T", None, "A", "S", "e")], DIMENSION)
+    rows = [_row(1, 1, 0, 3), _row(1, 1, 0, 3), _row(2, 1, 1, 2), _row(3, 1, 1, 5, unit="U2"), _row(4, 2, 1, None, unit="U2"),
+            _row(5, 9, 1, 7, unit="elsewhere")]
+    got = R.advertising_drilldown(spark.createDataFrame(rows, SCHEMA), dimension)
+    counts = {(r["level"], r["Territory"], r["District"]): (r["ads"], r["units"], r["hits"], r["hit_rate"])
+              for r in got.where("level < 3").collect()}
+    assert counts == {(0, None, None): (3, 3, 17, 17 / 3), (1, "T", None): (2, 2, 10, 5.0),
+                      (2, "T", "D1"): (1, 1, 5, 5.0), (2, "T", "D2"): (1, 1, 5, 5.0), (2, "T", None): (2, 1, 5, 2.5)}
+    assert got.where("level = 5").count() == 3
+
+
+def test_drilldown_of_nothing_is_empty(spark):
+    nothing = R.advertising_drilldown(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], DIMENSION))
+    assert nothing.count() == 0
+
+
+def test_history_appends_each_load_once(spark, tmp_path):
+    folder = str(tmp_path)
+    loaded = lambda row, day: (*row[:-1], dt.datetime(2024, 1, day, 12))
+    late = loaded(_row(3, 2, 0, 4), 20)
+    rows = [loaded(_row(1, 1, 0, 3), 2), loaded(_row(2, 1, 1, 1), 3), late, late, loaded(_row(4, 1, 15, 2), 20)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/post_activity.parquet")
+
+    def history(until=None):
+        found = W.weekly_metrics_history(spark, folder, until)
+        assert dict(found.dtypes)["load_date"] == "date"
+        return sorted((r["load_date"].day, r["week"].day, r["ads"], r["hits"]) for r in found.collect())
+
+    first = history(until=dt.date(2024, 1, 10))
+    assert first == [(2, 1, 1, 3), (3, 1, 1, 4)]
+    # The late row adds a second advertisement to the first week, whose earlier rows stay.
+    assert history() == first + [(20, 1, 2, 8), (20, 15, 1, 2)]
+    assert history() == first + [(20, 1, 2, 8), (20, 15, 1, 2)]
+
+
+def test_last_history_row_equals_the_weekly_metrics(spark, sf_dir):
+    history = W.weekly_metrics_history(spark, sf_dir).collect()
+    last = {}
+    for r in sorted(history, key=lambda r: r["load_date"]):
+        assert r["ads"] >= last.get((r["district"], r["week"]), (0,))[0]
+        last[r["district"], r["week"]] = (r["ads"], r["hits"], r["hit_rate"])
+    assert last == {(r["district"], r["week"]): (r["ads"], r["hits"], r["hit_rate"])
+                    for r in W.weekly_metrics(spark, sf_dir).collect()}

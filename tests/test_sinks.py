@@ -10,6 +10,7 @@ import pytest
 
 from estatekit.sources import sinks
 from estatekit.sources.jdbc import jdbc_options
+from estatekit.sources.sheets import read_change_sheets
 
 COLUMNS = (("code", "VARCHAR(4)"), ("name", "VARCHAR(10)"), ("n", "INT"))
 
@@ -55,13 +56,13 @@ def test_write_clustered_folders_and_order(spark):
     df = spark.createDataFrame(rows, "Territory string, District string, id int")
     sinks.write_clustered(df, f"{where}/dim", "Territory", ["Territory", "District", "id"], num_partitions=3)
     folders = sorted(x for x in os.listdir(f"{where}/dim") if x.startswith("Territory_folder="))
-    assert folders == ["Territory_folder=1", "Territory_folder=__HIVE_DEFAULT_PARTITION__"]
+    assert folders == ["Territory_folder=is-", "Territory_folder=is-1", "Territory_folder=none"]
     back = spark.read.schema(df.schema).parquet(f"{where}/dim").select(df.columns)
     # Digits stay text, and an empty text stays apart from NULL.
     assert Counter(map(tuple, back.collect())) == Counter(rows)
-    for f in os.listdir(f"{where}/dim/Territory_folder=1"):
+    for f in os.listdir(f"{where}/dim/Territory_folder=is-1"):
         if f.endswith(".parquet"):
-            part = [tuple(r) for r in spark.read.parquet(f"{where}/dim/Territory_folder=1/{f}").collect()]
+            part = [tuple(r) for r in spark.read.parquet(f"{where}/dim/Territory_folder=is-1/{f}").collect()]
             assert part == sorted(part)
 
 
@@ -73,3 +74,25 @@ def test_jdbc_options():
         jdbc_options("jdbc:x://h/db", query="q", table="t")
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x://h/db", table="t", partition_column="id")
+
+
+# A made-up change list, with cells that span lines.
+HEADER = "seq,branch,adv_num,estate_name,agent_no,request_date,remark,video_id"
+SHEETS = {"a.csv": f'{HEADER}\n1,b, AD1 ,"say ""hi"", you",007,2024-01-02,"one\r\ntwo\nthree",V1\n2,b,  ,e,,,,V2\n',
+          "b.csv": f"{HEADER}\n3,b,AD3,e,a,,r,\n"}
+
+
+def test_change_sheets_keep_every_cell(spark, tmp_path):
+    for name, text in SHEETS.items():
+        (tmp_path / name).write_bytes(text.encode())
+    rows = [tuple(r) for r in read_change_sheets(spark, str(tmp_path)).orderBy("seq").collect()]
+    assert rows == [(1, "b", " AD1 ", 'say "hi", you', "007", "2024-01-02", "one\r\ntwo\nthree", "V1"),
+                    (2, "b", "  ", "e", None, None, None, "V2"), (3, "b", "AD3", "e", "a", None, "r", None)]
+
+
+@pytest.mark.parametrize("header", [HEADER.removeprefix("seq,"), HEADER.replace("seq", "no")])
+def test_sheet_without_sequence_is_refused(spark, tmp_path, header):
+    (tmp_path / "a.csv").write_text(SHEETS["b.csv"])
+    (tmp_path / "b.csv").write_text(f"{header}\n1,b,AD3,e,a,,r,V\n")
+    with pytest.raises(Exception, match="CSV header"):
+        read_change_sheets(spark, str(tmp_path)).collect()

@@ -62,7 +62,7 @@ def test_dedup_stream_writes_each_activity_once(spark):
     stream = spark.readStream.schema(ACTIVITY).option("recursiveFileLookup", "true") \
         .option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
     SA.start_activity_dedup(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
-    out = spark.read.parquet(f"{root}/out")
+    out = SA.stored_activity(spark, f"{root}/out")
     assert sorted(r["activity_id"] for r in out.collect()) == [1, 2]
     assert dict(out.dtypes)["activity_ts"] == "timestamp_ntz"
 
@@ -81,7 +81,11 @@ def test_dedup_stream_keeps_rows_of_any_lateness(spark):
     run()
     _deliver(spark, [late, _activity(1, 1, 91, 3, 0)], ACTIVITY, f"{root}/in", 8)
     run()
-    assert sorted(r["activity_id"] for r in spark.read.parquet(f"{root}/out").collect()) == [1, 3]
+    assert sorted(r["activity_id"] for r in SA.stored_activity(spark, f"{root}/out").collect()) == [1, 3]
+    # A batch compares its rows with stored dates only, so the table has a folder for each.
+    dates = SA.stored_activity(spark, f"{root}/out", batches=True).where("activity_date = '2024-01-01'")
+    assert "PartitionFilters: [isnotnull(activity_date" in dates._jdf.queryExecution().toString()
+    assert [r["activity_id"] for r in dates.collect()] == [3]
 
 
 def test_first_agent_stream_late_earlier_event_wins(spark):

@@ -74,10 +74,11 @@ def test_repeat_submission_gives_one_row_of_flags(spark, surveys):
 
 def test_only_single_valid_documents_are_read(spark):
     # Made-up documents, some deliberately damaged.
-    texts = ['{"staffNo":"1"}', '{"staffNo":"1"} junk', '{"staffNo":"1"}{"staffNo":"2"}', '', '{"a":1,"a":2,"staffNo":"3"}']
+    texts = ['{"staffNo":"1"}', '{"staffNo":"1"} junk', '{"staffNo":"1"}{"staffNo":"2"}', '', '{"a":1,"a":2,"staffNo":"3"}',
+             '{"staffNo":"1"}] junk', '{"staffNo":"1"}} junk', '{"staffNo":"1"}, {"staffNo":"2"}']
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, answer_js string")
     got = {r["id"]: r["Respondent"] for r in S.parse_responses(rows).collect()}
-    assert got == {0: "1", 1: None, 2: None, 3: None, 4: "3"}
+    assert got == {0: "1", 1: None, 2: None, 3: None, 4: "3", 5: None, 6: None, 7: None}
 
 
 def test_template_restricts_choices(spark, responses, surveys):
@@ -109,3 +110,26 @@ def test_malformed_and_exists(spark, responses, surveys):
     assert S.survey_exists(surveys, SURVEY_ID.lower()).first()["ok"]
     row = S.survey_exists(surveys, "dup").first()
     assert (row["matches"], row["ok"]) == (2, False)
+
+
+def test_response_rate_needs_a_text_staff_number(spark):
+    # Made-up staff and answers; the second answer's number is not a text.
+    import datetime as dt
+
+    surveys = spark.createDataFrame([("s", "t", dt.date(2024, 1, 1))], "id string, title string, start_date date")
+    staff = spark.createDataFrame([("12", "b", True), ("13", "b", True)], "staff_no string, branch string, has_answered boolean")
+    rows = spark.createDataFrame([(1, "S", '{"staffNo":"13"}'), (2, "S", '{"staffNo":12}')],
+                                 "id bigint, survey_id string, answer_js string")
+    assert [tuple(r) for r in S.response_rate(surveys, staff, rows).collect()] == [("S", "b", 1, 2, 0.5)]
+
+
+def test_crosstab_pools_repeat_submissions(spark):
+    # Made-up answers: person 1 submits twice, person 2 holds an element that is no choice.
+    docs = ['{"staffNo":"1","q1":[{"value":"A","selected":true},{"value":"B","selected":false}],"q2":[{"value":"X","selected":false}]}',
+            '{"staffNo":"1","q1":[{"value":"A","selected":true}],"q2":[{"value":"X","selected":true}]}',
+            '{"staffNo":"2","q1":[7,{"value":"A","selected":true},{"selected":true}],"q2":"text","q10":[{"value":"A","selected":true}]}',
+            '{"staffNo":3,"q1":[{"value":"A","selected":true}],"q2":[{"value":"X","selected":true}]}']
+    rows = spark.createDataFrame([(i, "s", d) for i, d in enumerate(docs)], "id bigint, survey_id string, answer_js string")
+    expected = [("S", "q1", "A", "q10", "A", 1, 2, 1, 0.5), ("S", "q1", "A", "q2", "X", 1, 2, 1, 0.5)]
+    assert sorted(tuple(r) for r in S.choice_crosstab(rows).collect()) == expected
+    assert sorted(tuple(r) for r in S.choice_crosstab(rows.union(rows)).collect()) == expected

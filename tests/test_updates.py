@@ -62,3 +62,39 @@ def test_update_keeps_rows(spark, listings):
     assert out["v2"]["video_title"] == "T" and out["v3"]["video_title"] == "T"
     expected = "T" + "".join(f" (物業編號: {a})" for v, a in listings if v == "v1")
     assert out["v1"]["video_title"] == expected
+
+
+def test_no_description_is_lost_and_gaps_are_listed(spark):
+    videos = spark.createDataFrame([
+        _video("full"), _video("no_shoot", shoot=None), _video("unlisted"), _video("no_text", desc=None),
+        _video("old", desc="D\r\r拍攝日期: 2001-01-01\r廣告日期: 2018-05-06"), _video("type1", type_=1)], VIDEO_SCHEMA)
+    menu = spark.createDataFrame([(1, dt.date(2018, 5, 6))], "menu_id bigint, video_date date")
+    changes = spark.createDataFrame([(1, "A1", "full"), (2, "A1", "no_shoot"), (3, "A1", "no_text"), (4, "A2", "full")],
+                                    "seq bigint, adv_num string, video_id string")
+    updated = U.update_videos(videos, menu, changes, keep_on_null=True)
+    assert {r["video_id"]: r["video_description"] for r in updated.collect()}["no_shoot"] == "D"
+    gaps = {r["video_id"]: tuple(r)[1:5] for r in U.compliance_gaps(updated, menu, changes).collect()}
+    assert gaps == {"no_shoot": (True, False, True, True), "unlisted": (False, True, True, True),
+                    "no_text": (True, False, True, True), "old": (False, True, True, False)}
+
+
+def test_long_texts_are_shuffled_once(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        videos = spark.createDataFrame([_video("v")], VIDEO_SCHEMA)
+        menu = spark.createDataFrame([(1, dt.date(2018, 5, 6))], "menu_id bigint, video_date date")
+        changes = spark.createDataFrame([(1, "A1", "v")], "seq bigint, adv_num string, video_id string")
+        plan = U.update_videos(videos, menu, changes)._jdf.queryExecution().executedPlan()
+        exchanges = [node for node in _nodes(plan) if node.nodeName() == "Exchange"]
+        assert sum("video_description" in node.output().mkString(",") for node in exchanges) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def _nodes(plan):
+    """All nodes of a physical plan, also below adaptive execution."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    children = plan.children()
+    return [plan] + [node for i in range(children.size()) for node in _nodes(children.apply(i))]
