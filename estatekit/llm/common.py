@@ -1,11 +1,13 @@
-"""Shared pieces: intermediate tables, document input and cached tokenizing."""
+"""Shared pieces: intermediate tables, document input and tokenizing."""
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 from array import array
-from collections import ChainMap
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,85 +46,65 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class CachedEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+def byte_characters() -> dict[str, int]:
+    """The character that byte-level vocabularies write for each byte.
 
-    The pre-tokenizer starts a new token at any single space between two
-    characters that are not white space, so such a text is the concatenation of
-    its space-separated words, and each word's ids can be kept. A word of letters
-    is one token for the merge model, and punctuation after it another. Texts
-    with other white space go to the tokenizer whole.
+    Printable Latin-1 characters stand for themselves; all other bytes, in order, take the characters from U+0100 on.
     """
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    WORDS_KEPT = 1_000_000
-    PUNCTUATION = ".,!?;:"
-    _loaded: dict[str, "CachedEncoder"] = {}
+
+class ByteEncoder:
+    """Encodes texts with the vocabulary of a byte-level BPE file, with the same ids as the tokenizers library.
+
+    The vocabulary is given to tiktoken, which needs a quarter of the time. Special
+    tokens in a text are ordinary text.
+    """
+
+    # How these vocabularies cut texts before merging.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    # A run of white space longer than this overflows the stack of tiktoken's pattern matcher.
+    LONGEST_SPACE = 100_000
+    _loaded: dict[str, "ByteEncoder"] = {}
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.merge = self.tokenizer.model.tokenize
-        # The printable character that the vocabulary uses for each byte of UTF-8 text.
-        shown = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.shown = {i: shown.pre_tokenize_str(chr(i))[0][0] for i in range(128)}
-        for lead, first in ((0xC2, 0x80), (0xC3, 0xC0)):
-            for i in range(64):
-                pair = shown.pre_tokenize_str(bytes([lead, 0x80 + i]).decode())[0][0]
-                self.shown[lead], self.shown[0x80 + i] = pair
-        for lead in range(0xC4, 0xF5):
-            text = bytes([lead, *[0xA0 if lead == 0xE0 else 0x90 if lead == 0xF0 else 0x80]
-                          + [0x80] * ((lead >= 0xE0) + (lead >= 0xF0))]).decode()
-            self.shown[lead] = shown.pre_tokenize_str(text)[0][0][0]
-        self.words: dict[str, bytes] = {}
+        import tiktoken
+
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        special = {t["content"] for t in settings["added_tokens"]}
+        as_byte = byte_characters()
+        # The bytes of each token, by id.
+        self.tokens = {i: bytes(as_byte[c] for c in token)
+                       for token, i in settings["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=self.PATTERN, special_tokens={},
+                                      mergeable_ranks={token: i for i, token in self.tokens.items()})
 
     @classmethod
-    def load(cls, path: str) -> "CachedEncoder":
+    def load(cls, path: str) -> "ByteEncoder":
         """One encoder for each file and Python worker."""
         if path not in cls._loaded:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    def _word(self, word: str, known: dict[str, bytes]) -> bytes:
-        """Ids of one spaced word; a leading null character stands for no space."""
-        ids = known.get(word)
-        if ids is None:
-            ids = known[word] = self._new_word(word, known)
-        return ids
-
-    def _new_word(self, word: str, known: dict[str, bytes]) -> bytes:
-        bare = word[1:] if word[0] == "\0" else word
-        letters = word.rstrip(self.PUNCTUATION)
-        if bare.isalpha():
-            spelled = bare if bare is not word else " " + word
-            shown = spelled.encode().decode("latin-1").translate(self.shown)
-            return array("I", [t.id for t in self.merge(shown)]).tobytes()
-        if letters.isalpha():
-            return self._word(letters, known) + self._word("\0" + word[len(letters):], known)
-        line, end, rest = word.partition("\n")
-        if rest and not rest[0].isspace() and line.strip("\0") and not line[-1].isspace():
-            return self._word(line, known) + self._word("\0\n", known) + self._word("\0" + rest, known)
-        return self._whole(bare if bare is not word else " " + word)
+    @cached_property
+    def plain(self):
+        """The library's own tokenizer, for texts that tiktoken can't take."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def ids(self, text: str) -> list[int]:
+        if len(text) > self.LONGEST_SPACE and max(map(len, re.findall(r"\s{1000,}", text)), default=0) > self.LONGEST_SPACE:
+            return self.plain.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        known = self.words if len(self.words) < self.WORDS_KEPT else ChainMap({}, self.words)
-        out = []
-        for text in texts:
-            words = text.split(" ")
-            words[0] = "\0" + words[0]
-            new = [w for w in words if w not in known]
-            if any(not w or w[0].isspace() or w[1:2].isspace() and w[0] == "\0" or w == "\0" for w in new):
-                out.append(self._whole(text))
-                continue
-            for word in new:
-                self._word(word, known)
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+        return [array("I", self.ids(text)).tobytes() for text in texts]

@@ -87,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = common.CachedEncoder.load(tokenizer)
+        encoder = common.ByteEncoder.load(tokenizer)
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 docs_, texts = (batch.column(k).slice(i, 256).to_pylist() for k in (0, 1))

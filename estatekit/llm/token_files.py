@@ -130,7 +130,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = E
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = common.CachedEncoder.load(tokenizer)
+        encoder = common.ByteEncoder.load(tokenizer)
         part, before, held = TaskContext.get().partitionId(), 0, []
 
         def close() -> pa.RecordBatch:
