@@ -28,8 +28,8 @@ from estatekit.llm import common
 
 # Ends that one piece merges.
 PIECE_ENDS = 1 << 16
-# Characters of text that a task aligns at once.
-BLOCK_CHARACTERS = 4_000_000
+# Bytes of text, or of one side's ids, that a task aligns at once.
+BLOCK_BYTES = 1_000_000
 # Pairs of token ids whose counts are sent to every task; the others' counts are joined.
 FREQUENT_PAIRS = 1 << 20
 
@@ -138,13 +138,13 @@ class Block:
         group = np.arange(len(last_b))
         place_a = np.arange(len(self.a)) + np.repeat(last_b - size_b + 1, size_a)
         place_b = np.arange(len(self.b)) + np.repeat(last_a + 1, size_b)
-        ids = np.empty(len(self.a) + len(self.b), np.int64)
+        ids = np.empty(len(self.a) + len(self.b), np.int32)
         ids[place_a], ids[place_b] = self.a, self.b
         after = np.full(len(ids), ord(","), np.uint8)
         after[place_a[last_a]], after[place_b[last_b]] = ord("|"), ord(";")
         # One row of digits for each token, of which leading zeros are left out.
         width = len(str(max(ids.max(initial=0), 1)))
-        powers = 10 ** np.arange(width - 1, -1, -1)
+        powers = 10 ** np.arange(width - 1, -1, -1, dtype=np.int32)
         text = np.empty((len(ids), width + 1), np.uint8)
         text[:, :-1] = ids[:, None] // powers % 10 + ord("0")
         text[:, -1] = after
@@ -194,10 +194,10 @@ def tokenized(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about BLOCK_CHARACTERS bytes of the second column, at least one row each."""
+    """The same rows in batches of about BLOCK_BYTES bytes of the second column, at least one row each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_CHARACTERS)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1
         for i, j in zip([0, *cuts], [*cuts, batch.num_rows]):
             if j > i:
                 yield batch.slice(i, j - i)
