@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatekit.functions.text import is_blank
-from estatekit.operators.reporting import unit_advertisements
+from estatekit.functions.text import is_blank, rtrim_spaces, trim_spaces
+from estatekit.operators.reporting import dedupe_activity, unit_advertisements
 
 # The form types that carry attribution: form 3 and form 5.
 ATTRIBUTION_FORMS = (3, 5)
@@ -192,3 +192,45 @@ def agent_scorecard(feed: DataFrame, posts: DataFrame) -> DataFrame:
                  F.count("post_id").alias("ads"),
                  F.coalesce(F.sum(F.when(is_ad, F.col("hits"))), F.lit(0)).cast("bigint").alias("hits"))
             .withColumn("hit_rate", F.col("hits").cast("double") / F.col("ads").cast("double")))
+
+
+def advertised_without_form(events: DataFrame, posts: DataFrame) -> DataFrame:
+    """Advertisements that ran before any agent had obtained a form 3 or form 5 for the unit.
+
+    One row per advertisement and unit with such activity. ``covered_from`` is the time of
+    the unit's first form, NULL if there is none; activity at that very time is covered.
+    """
+    covered = usable_events(events).groupBy("cuntcode").agg(F.min("obtained_at").alias("covered_from"))
+    open_ = F.coalesce(F.col("activity_ts") < F.col("covered_from"), F.lit(True))
+    when_open = lambda column: F.when(open_, F.col(column))
+    return (dedupe_activity(posts.select("activity_id", "post_id", "cuntcode", "activity_ts", "hits"))
+            .join(covered, "cuntcode", "left").groupBy("post_id", "cuntcode", "covered_from")
+            .agg(F.count(F.lit(1)).alias("activities"), F.count(when_open("activity_id")).alias("uncovered_activities"),
+                 F.min(when_open("activity_ts")).alias("first_uncovered_at"),
+                 F.max(when_open("activity_ts")).alias("last_uncovered_at"),
+                 F.coalesce(F.sum(when_open("hits")), F.lit(0)).cast("bigint").alias("uncovered_hits"))
+            .where("uncovered_activities > 0"))
+
+
+def duplicate_flats(units: DataFrame, events: DataFrame, posts: DataFrame) -> DataFrame:
+    """Flats that are registered under several unit codes, with each code's and the whole flat's figures.
+
+    Codes name the same flat if building, floor and flat agree apart from outer spaces.
+    The flat's first agents are the earliest over all its codes; an advertisement that
+    names several of them counts once in ``flat_ads``.
+    """
+    place = {"centabldg": rtrim_spaces("centabldg"), "Floor": trim_spaces("y_axis"), "Flat": trim_spaces("x_axis")}
+    flat, keys = Window.partitionBy(*place), list(place)
+    codes = (units.select("cuntcode", *[c.alias(name) for name, c in place.items()])
+             .where(" AND ".join(f"{c} <> ''" for c in place))
+             .withColumn("codes", F.count(F.lit(1)).over(flat)).where("codes > 1"))
+    first = {form: F.min(F.when(F.col("form_type") == form, F.struct("obtained_at", "agent_no"))) for form in ATTRIBUTION_FORMS}
+    firsts = usable_events(events).groupBy("cuntcode").agg(*[c.alias(f"form{form}") for form, c in first.items()])
+    shown = posts.select("cuntcode", "post_id").join(codes, "cuntcode").select("cuntcode", *keys, "post_id").distinct()
+    per_code = shown.groupBy("cuntcode").agg(F.count(F.lit(1)).alias("ads"))
+    per_flat = shown.groupBy(*keys).agg(F.count_distinct("post_id").alias("flat_ads"))
+    none = F.lit(0).cast("bigint")
+    return (codes.join(firsts, "cuntcode", "left").join(per_code, "cuntcode", "left").join(per_flat, keys, "left")
+            .select("cuntcode", *keys, "codes", *[F.col(f"form{form}.agent_no").alias(f"form{form}_agent") for form in first],
+                    *[F.min(f"form{form}").over(flat)["agent_no"].alias(f"flat_form{form}_agent") for form in first],
+                    F.coalesce("ads", none).alias("ads"), F.coalesce("flat_ads", none).alias("flat_ads")))

@@ -160,6 +160,17 @@ def flatten_hierarchy(units: DataFrame, buildings: DataFrame, estates: DataFrame
     return joined.select(*[column.alias(name) for name, column in outputs.items()])
 
 
+def one_row_per_unit(dimension: DataFrame) -> DataFrame:
+    """The dimension with one of each unit's rows, unchanged: the one with the greatest area name.
+
+    Ties go to the greatest street, then to the greatest value of the other columns in
+    order. NULL is less than any text.
+    """
+    order = ["HMA", "Street", *[c for c in DIMENSION_COLUMNS if c not in ("cuntcode", "HMA", "Street")]]
+    return (dimension.groupBy("cuntcode").agg(F.max(F.struct(*order)).alias("kept"))
+            .select("cuntcode", "kept.*").select(*DIMENSION_COLUMNS))
+
+
 def units_dropped(units: DataFrame, buildings: DataFrame, estates: DataFrame,
                   repaired: DataFrame) -> DataFrame:
     """Units the dimension leaves out, with the first missing link.

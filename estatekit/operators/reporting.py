@@ -177,6 +177,25 @@ def weekly_metrics_by_load(activity: DataFrame) -> DataFrame:
             .select("district", "week", "load_date", "ads", "hits", "hit_rate"))
 
 
+def advertisement_ageing(activity: DataFrame) -> DataFrame:
+    """How advertisements lose activity and hits by week of age, per week in which they started.
+
+    ``started_ads`` is the same at every age, so advertisements that have gone quiet
+    still count in ``active_share`` and ``hits_per_ad``.
+    """
+    rows = dedupe_activity(activity.select("activity_id", "post_id", "activity_ts", "hits"))
+    weekly = rows.groupBy("post_id", week_start("activity_ts").alias("week")).agg(F.sum("hits").alias("hits"))
+    start = F.min("week").over(Window.partitionBy("post_id"))
+    ages = (weekly.withColumn("start_week", start)
+            .groupBy("start_week", (F.datediff("week", "start_week") / 7).cast("int").alias("age_weeks"))
+            .agg(F.count(F.lit(1)).alias("active_ads"), F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("hits")))
+    # Every advertisement is active in its first week.
+    started = F.max(F.when(F.col("age_weeks") == 0, F.col("active_ads"))).over(Window.partitionBy("start_week"))
+    return ages.withColumn("started_ads", started).select(
+        "start_week", "age_weeks", "started_ads", "active_ads", (F.col("active_ads") / F.col("started_ads")).alias("active_share"),
+        "hits", (F.col("hits") / F.col("started_ads")).alias("hits_per_ad"))
+
+
 def late_activity(activity: DataFrame, max_delay_seconds: int = 172_800) -> DataFrame:
     """Rows loaded more than ``max_delay_seconds`` after the time they record."""
     late = activity.where(

@@ -437,3 +437,51 @@ def response_rate(surveys: DataFrame, staff: DataFrame, responses: DataFrame) ->
             .join(answered, ["survey_id", "branch"], "left")
             .select("survey_id", "branch", F.coalesce("answered", F.lit(0)).cast("bigint").alias("answered"), "flagged",
                     F.try_divide(F.coalesce("answered", F.lit(0)), "flagged").cast("double").alias("response_rate")))
+
+
+def final_responses(surveys: DataFrame, responses: DataFrame) -> DataFrame:
+    """``survey_id, Respondent, doc`` of each respondent's last valid response to each known survey."""
+    known = surveys.select(F.upper("id").alias("survey_id")).distinct()
+    latest = F.max_by("doc", F.struct("create_date", "id"))
+    return (valid_responses(responses.select("id", F.upper("survey_id").alias("survey_id"), "create_date", "answer_js"))
+            .join(known, "survey_id", "left_semi").groupBy("survey_id", "Respondent").agg(latest.alias("doc")))
+
+
+def survey_answer_table(surveys: DataFrame, responses: DataFrame) -> DataFrame:
+    """Everyone's final answers to all surveys, one row per answer or offered choice.
+
+    ``path`` names the place in the response, such as ``q4``, ``q3[0]`` or ``q3[0].options[2]``.
+    Open answers fill ``answer``; choices fill ``choice``, ``selected`` and ``remarks``, and
+    nested ones ``parent_choice``. Fields that are missing or of another type are NULL.
+    Options are followed to whatever depth the responses have.
+    """
+    def field(name: str, kind: str, of: str = "c") -> Column:
+        return F.when(_variant_type(of, f"$.{name}") == kind.upper(), _variant_get(of, f"$.{name}", kind))
+
+    def choices(rows: DataFrame, items: str, prefix: Column, parent: Column) -> DataFrame:
+        """One row for each object in the list ``items``."""
+        return (rows.select("survey_id", "respondent", prefix.alias("prefix"), parent.alias("parent_choice"),
+                            F.posexplode(F.expr(items)).alias("i", "c"))
+                .where(F.expr("schema_of_variant(c)").startswith("OBJECT"))
+                .select("survey_id", "respondent", F.concat("prefix", F.lit("["), "i", F.lit("]")).alias("path"),
+                        "parent_choice", "c"))
+
+    entries = (final_responses(surveys, responses)
+               .select("survey_id", F.col("Respondent").alias("respondent"),
+                       F.explode(F.expr("try_variant_get(doc, '$', 'map<string,variant>')")).alias("path", "value"))
+               .where(F.col("path").rlike("^q[0-9]+$")))
+    nothing = F.lit(None).cast("string")
+    table = (entries.where("schema_of_variant(value) = 'STRING'")
+             .select("survey_id", "respondent", "path", nothing.alias("parent_choice"), nothing.alias("choice"),
+                     F.lit(None).cast("boolean").alias("selected"), nothing.alias("remarks"),
+                     F.expr("variant_get(value, '$', 'string')").alias("answer")))
+    level = choices(entries, "try_variant_get(value, '$', 'array<variant>')", F.col("path"), nothing)
+    while True:
+        table = table.unionByName(level.select(
+            "survey_id", "respondent", "path", "parent_choice", field("value", "string").alias("choice"),
+            field("selected", "boolean").alias("selected"), field("remarks", "string").alias("remarks"),
+            nothing.alias("answer")))
+        level = choices(level, "try_variant_get(c, '$.options', 'array<variant>')", F.concat("path", F.lit(".options")),
+                        field("value", "string"))
+        if not level.take(1):
+            return table

@@ -126,6 +126,26 @@ def update_videos(video: DataFrame, menu: DataFrame, changes: DataFrame, keep_on
             .select(*VIDEO_COLUMNS))
 
 
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATES_BLOCK = f"{CR}{CR}{SHOOT_DATE_LABEL}{_DATE}{CR}{AD_DATE_LABEL}{_DATE}"
+_NUMBER_MARK = rf" \({PROPERTY_NUMBER_LABEL}[^()]*\)"
+
+
+def clean_up_notes(video: DataFrame) -> DataFrame:
+    """Leave each video's dates and property numbers in its text once, after repeated updates stacked them.
+
+    The last pair of dates stays, and the first mention of each property number. All
+    other text stays as it is.
+    """
+    marks = F.regexp_extract_all("video_title", F.lit(f"({_NUMBER_MARK})"), F.lit(1))
+    between = F.split("video_title", _NUMBER_MARK, -1)
+    first = F.transform(marks, lambda mark, i: F.concat(
+        F.when(F.array_position(marks, mark) == i + 1, mark).otherwise(""), F.get(between, i + 1)))
+    return video.withColumns({
+        "video_description": F.regexp_replace("video_description", f"(?s){_DATES_BLOCK}(?=.*{_DATES_BLOCK})", ""),
+        "video_title": F.concat(F.get(between, F.lit(0)), F.array_join(first, ""))}).select(*VIDEO_COLUMNS)
+
+
 def compliance_gaps(updated: DataFrame, menu: DataFrame, changes: DataFrame) -> DataFrame:
     """Eligible videos whose text still lacks the property number or one of their present dates.
 

@@ -50,6 +50,16 @@ def agent_scorecard(spark, data_dir):
                                           posts), posts)
 
 
+def advertised_without_form(spark, data_dir):
+    """Compliance audit: advertisements that ran without a form for the unit."""
+    return A.advertised_without_form(read_table(spark, data_dir, "form_events"), read_table(spark, data_dir, "post_activity"))
+
+
+def duplicate_flats(spark, data_dir):
+    """Flats under several unit codes, over which their forms and advertisements are split."""
+    return A.duplicate_flats(*[read_table(spark, data_dir, t) for t in ("cenunit", "form_events", "post_activity")])
+
+
 def agent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled feed: attribution of advertised units, fully replacing the stored table.
 
@@ -140,3 +150,34 @@ results AS (
   FROM (SELECT DISTINCT agent_no, cuntcode FROM roles)
   JOIN (SELECT DISTINCT activity_id, post_id, cuntcode, hits FROM post_activity) USING (cuntcode) GROUP BY agent_no)
 SELECT counts.*, ads, hits, hits / ads AS hit_rate FROM counts JOIN results USING (agent_no)"""
+
+ADVERTISED_WITHOUT_FORM_SQL = """WITH forms AS (
+  SELECT cuntcode, min(obtained_at) AS covered_from FROM form_events
+  WHERE form_type IN (3, 5) AND agent_no IS NOT NULL GROUP BY cuntcode),
+acts AS (
+  SELECT a.*, covered_from, covered_from IS NULL OR activity_ts < covered_from AS uncovered
+  FROM (SELECT DISTINCT activity_id, post_id, cuntcode, activity_ts, hits FROM post_activity) a LEFT JOIN forms USING (cuntcode))
+SELECT post_id, cuntcode, covered_from, count(*) AS activities, count(*) FILTER (WHERE uncovered) AS uncovered_activities,
+       min(activity_ts) FILTER (WHERE uncovered) AS first_uncovered_at,
+       max(activity_ts) FILTER (WHERE uncovered) AS last_uncovered_at,
+       CAST(coalesce(sum(hits) FILTER (WHERE uncovered), 0) AS BIGINT) AS uncovered_hits
+FROM acts GROUP BY post_id, cuntcode, covered_from HAVING bool_or(uncovered)"""
+
+DUPLICATE_FLATS_SQL = """WITH placed AS (
+  SELECT cuntcode, rtrim(centabldg, ' ') AS centabldg, trim(y_axis, ' ') AS Floor, trim(x_axis, ' ') AS Flat FROM cenunit),
+flats AS (SELECT centabldg, Floor, Flat, count(*) AS codes FROM placed
+          WHERE centabldg <> '' AND Floor <> '' AND Flat <> '' GROUP BY ALL HAVING count(*) > 1),
+codes AS (SELECT * FROM placed JOIN flats USING (centabldg, Floor, Flat)),
+events AS (SELECT c.*, form_type, struct_pack(t := obtained_at, a := agent_no) AS form
+           FROM codes c JOIN form_events USING (cuntcode) WHERE agent_no IS NOT NULL),
+own AS (SELECT cuntcode, min(form) FILTER (WHERE form_type = 3).a AS form3_agent,
+               min(form) FILTER (WHERE form_type = 5).a AS form5_agent FROM events GROUP BY cuntcode),
+whole AS (SELECT centabldg, Floor, Flat, min(form) FILTER (WHERE form_type = 3).a AS flat_form3_agent,
+                 min(form) FILTER (WHERE form_type = 5).a AS flat_form5_agent FROM events GROUP BY ALL),
+own_ads AS (SELECT cuntcode, count(DISTINCT post_id) AS ads FROM post_activity GROUP BY cuntcode),
+all_ads AS (SELECT centabldg, Floor, Flat, count(DISTINCT post_id) AS flat_ads
+            FROM codes JOIN post_activity USING (cuntcode) GROUP BY ALL)
+SELECT cuntcode, centabldg, Floor, Flat, codes, form3_agent, form5_agent, flat_form3_agent, flat_form5_agent,
+       coalesce(ads, 0) AS ads, coalesce(flat_ads, 0) AS flat_ads
+FROM codes LEFT JOIN own USING (cuntcode) LEFT JOIN own_ads USING (cuntcode)
+LEFT JOIN whole USING (centabldg, Floor, Flat) LEFT JOIN all_ads USING (centabldg, Floor, Flat)"""

@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatekit.operators import survey as S
+from estatekit.plans.storage import job_database
+from estatekit.sources import sinks
 from estatekit.sources.tables import read_table
 
+# Declared types of the stored answer table.
+ANSWER_COLUMNS = (("survey_id", "STRING"), ("respondent", "STRING"), ("path", "STRING"), ("parent_choice", "STRING"),
+                  ("choice", "STRING"), ("selected", "BOOLEAN"), ("remarks", "STRING"), ("answer", "STRING"))
+
 
 def _survey(spark, data_dir, survey_id=None):
     return survey_id or S.default_survey_id(read_table(spark, data_dir, "survey"))
@@ -91,6 +97,14 @@ def choice_crosstab(spark, data_dir):
     return S.choice_crosstab(read_table(spark, data_dir, "survey_responses"))
 
 
+def survey_answer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored table of everyone's final answers and read it back."""
+    db, folder = job_database(spark, data_dir)
+    answers = S.survey_answer_table(read_table(spark, data_dir, "survey"), read_table(spark, data_dir, "survey_responses"))
+    sinks.replace_table(answers, f"{db}.survey_answers", ANSWER_COLUMNS, f"{folder}/survey_answers")
+    return spark.table(f"{db}.survey_answers")
+
+
 def staff_response_check(spark, data_dir):
     return S.staff_response_check(read_table(spark, data_dir, "survey_staff"),
                                   read_table(spark, data_dir, "survey_responses"))

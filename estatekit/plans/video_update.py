@@ -57,14 +57,26 @@ def video_update(spark: SparkSession, data_dir: str, run_id: str | None = None,
     accepted, rejected = U.read_change_list(read_table(spark, data_dir, "video_changes"))
     updated = U.update_videos(read_table(spark, data_dir, "video"), read_table(spark, data_dir, "menu"),
                               accepted, keep_on_null)
-    _, folder = job_database(spark, data_dir)
-    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    target = f"{folder}/video_snapshots/run={run}"
+    target = snapshot_folder(spark, data_dir, run_id)
     updated.write.mode("errorifexists").parquet(f"{target}/video")
     rejected.write.mode("errorifexists").parquet(f"{target}/rejected_changes")
     return spark.read.parquet(f"{target}/video").select(*U.VIDEO_COLUMNS)
 
 
+def snapshot_folder(spark: SparkSession, data_dir: str, run_id: str | None = None) -> str:
+    """A folder of its own for one run's snapshot of the video table."""
+    _, folder = job_database(spark, data_dir)
+    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return f"{folder}/video_snapshots/run={run}"
+
+
+def video_text_cleanup(spark: SparkSession, data_dir: str, video: DataFrame) -> DataFrame:
+    """Write ``video`` without the notes that repeated updates stacked, as a new snapshot, and read it back."""
+    target = snapshot_folder(spark, data_dir)
+    U.clean_up_notes(video).write.mode("errorifexists").parquet(f"{target}/video")
+    return spark.read.parquet(f"{target}/video").select(*U.VIDEO_COLUMNS)
+
+
 def video_compliance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the update without losing any description, then list what eligible videos still lack."""
     return U.compliance_gaps(video_update(spark, data_dir, keep_on_null=True), read_table(spark, data_dir, "menu"),

@@ -59,6 +59,11 @@ def advertising_drilldown(spark, data_dir):
     return R.advertising_drilldown(activity(spark, data_dir), hierarchy_refresh.flatten_hierarchy(spark, data_dir))
 
 
+def advertisement_ageing(spark, data_dir):
+    """When advertisements go quiet, to decide when to post them anew."""
+    return R.advertisement_ageing(activity(spark, data_dir))
+
+
 def weekly_metrics_history(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
     """Append the loads since the last run to the history of weekly figures, and return the history.
 
@@ -187,3 +192,13 @@ SELECT l.district, l.week, l.load_date, count(DISTINCT r.post_id) AS ads,
        CAST(coalesce(sum(r.hits), 0) AS DOUBLE) / count(DISTINCT r.post_id) AS hit_rate
 FROM loads l JOIN rows r ON r.district IS NOT DISTINCT FROM l.district AND r.week = l.week AND r.load_date <= l.load_date
 GROUP BY ALL"""
+
+ADVERTISEMENT_AGEING_SQL = """WITH acts AS (
+  SELECT DISTINCT activity_id, post_id, hits, CAST(date_trunc('week', CAST(activity_ts AS DATE)) AS DATE) AS week
+  FROM post_activity),
+starts AS (SELECT post_id, min(week) AS start_week FROM acts GROUP BY post_id),
+started AS (SELECT start_week, count(*) AS started_ads FROM starts GROUP BY start_week)
+SELECT start_week, CAST((week - start_week) / 7 AS INTEGER) AS age_weeks, started_ads, count(DISTINCT post_id) AS active_ads,
+       count(DISTINCT post_id) / started_ads AS active_share, CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits,
+       CAST(coalesce(sum(hits), 0) AS DOUBLE) / started_ads AS hits_per_ad
+FROM acts JOIN starts USING (post_id) JOIN started USING (start_week) GROUP BY start_week, week, started_ads"""

@@ -90,3 +90,24 @@ def test_frequent_units_are_spread_by_their_size(spark):
     assert kept.columns == left.columns
     assert sorted(r["event_id"] for r in kept.collect()) == [*range(800), 807]
     assert A.unit_spread(left.limit(0)) == {}
+
+
+def test_activity_before_the_first_form_is_listed(spark):
+    events = spark.createDataFrame([(1, "U1", 3, "a", DAY2, DAY2), (2, "U1", 7, "a", DAY1, DAY1)], EVENT_SCHEMA)
+    posts = spark.createDataFrame([(1, 1, "U1", 4, DAY1), (1, 1, "U1", 4, DAY1), (2, 1, "U1", 1, DAY2), (3, 1, "U2", None, DAY2),
+                                   (4, 2, "U1", 1, DAY2)],
+                                  "activity_id bigint, post_id bigint, cuntcode string, hits bigint, activity_ts timestamp_ntz")
+    got = {(r["post_id"], r["cuntcode"]): tuple(r)[2:] for r in A.advertised_without_form(events, posts).collect()}
+    assert got == {(1, "U1"): (DAY2, 2, 1, DAY1, DAY1, 4), (1, "U2"): (None, 1, 1, DAY2, DAY2, 0)}
+
+
+def test_a_flat_under_two_codes_is_settled_as_one(spark):
+    units = spark.createDataFrame([("U1", "B1  ", "3", " A"), ("U2", "B1", " 3 ", "A"), ("U3", "B1", "4", "A"),
+                                   ("U4", "B1", " ", "A"), ("U5", "B1", "", "A")],
+                                  "cuntcode string, centabldg string, y_axis string, x_axis string")
+    events = spark.createDataFrame([(1, "U1", 3, "late", DAY2, DAY2), (2, "U2", 3, "early", DAY1, DAY1),
+                                    (3, "U3", 5, "x", DAY1, DAY1)], EVENT_SCHEMA)
+    posts = spark.createDataFrame([(1, "U1"), (1, "U2"), (1, "U1"), (2, "U1")], "post_id bigint, cuntcode string")
+    got = sorted(tuple(r) for r in A.duplicate_flats(units, events, posts).collect())
+    assert got == [("U1", "B1", "3", "A", 2, "late", None, "early", None, 2, 2),
+                   ("U2", "B1", "3", "A", 2, "early", None, "early", None, 1, 2)]

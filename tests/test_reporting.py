@@ -140,3 +140,10 @@ def test_last_history_row_equals_the_weekly_metrics(spark, sf_dir):
         last[r["district"], r["week"]] = (r["ads"], r["hits"], r["hit_rate"])
     assert last == {(r["district"], r["week"]): (r["ads"], r["hits"], r["hit_rate"])
                     for r in W.weekly_metrics(spark, sf_dir).collect()}
+
+
+def test_ageing_counts_quiet_advertisements(spark):
+    rows = [_row(1, 1, 0, 4), _row(2, 2, 6, None), _row(2, 2, 6, None), _row(3, 1, 14, 2), _row(4, 3, 14, 1)]
+    got = sorted(tuple(r) for r in R.advertisement_ageing(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(dt.date(2024, 1, 1), 0, 2, 2, 1.0, 4, 2.0), (dt.date(2024, 1, 1), 2, 2, 1, 0.5, 2, 1.0),
+                   (dt.date(2024, 1, 15), 0, 1, 1, 1.0, 1, 1.0)]

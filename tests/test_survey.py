@@ -133,3 +133,52 @@ def test_crosstab_pools_repeat_submissions(spark):
     expected = [("S", "q1", "A", "q10", "A", 1, 2, 1, 0.5), ("S", "q1", "A", "q2", "X", 1, 2, 1, 0.5)]
     assert sorted(tuple(r) for r in S.choice_crosstab(rows).collect()) == expected
     assert sorted(tuple(r) for r in S.choice_crosstab(rows.union(rows)).collect()) == expected
+
+
+def test_answer_table_holds_final_answers_at_any_depth(spark, surveys):
+    # Made-up answers; the respondent's second response of the same day replaces the first entirely.
+    import datetime as dt
+
+    day = dt.date(2024, 1, 1)
+    docs = [(1, "dup", day, '{"staffNo":"1","q1":"replaced","q2":"gone"}'),
+            (2, "DUP", day, '{"staffNo":"1","q1":"","q3":[5,{"value":"A","selected":"yes","options":[{"value":"B","selected":true,'
+                            '"options":[{"value":7,"remarks":"r"}]}]}],"q4":6,"other":"x"}'),
+            (3, "missing", day, '{"staffNo":"1","q1":"no such survey"}'), (4, "dup", day, '{"staffNo":1,"q1":"no text"}')]
+    rows = spark.createDataFrame(docs, "id bigint, survey_id string, create_date date, answer_js string")
+    got = sorted(tuple(r)[2:] for r in S.survey_answer_table(surveys, rows).collect())
+    assert got == [("q1", None, None, None, None, ""), ("q3[1]", None, "A", None, None, None),
+                   ("q3[1].options[0]", "A", "B", True, None, None),
+                   ("q3[1].options[0].options[0]", "B", None, None, "r", None)]
+    assert S.survey_answer_table(surveys, rows.limit(0)).count() == 0
+
+
+def test_answer_table_matches_parsed_json(spark, sf_dir):
+    import json
+
+    from estatekit.plans import survey_matrix as P
+    from estatekit.sources.tables import read_table
+
+    known = {r["id"].upper() for r in read_table(spark, sf_dir, "survey").collect()}
+    last = {}
+    for r in sorted(read_table(spark, sf_dir, "survey_responses").collect(), key=lambda r: (r["create_date"], r["id"])):
+        try:
+            doc = json.loads(r["answer_js"])
+        except ValueError:
+            continue
+        if isinstance(doc.get("staffNo"), str) and r["survey_id"].upper() in known:
+            last[r["survey_id"].upper(), doc["staffNo"]] = doc
+
+    def choices(items, path, parent):
+        for i, c in enumerate(items):
+            yield f"{path}[{i}]", parent, c.get("value"), c.get("selected"), c.get("remarks"), None
+            yield from choices(c.get("options", []), f"{path}[{i}].options", c.get("value"))
+
+    expected = []
+    for key, doc in last.items():
+        for q, value in doc.items():
+            if q[0] == "q" and q[1:].isdigit():
+                found = [(q, None, None, None, None, value)] if isinstance(value, str) else choices(value, q, None)
+                expected += [(*key, *row) for row in found]
+    for _ in range(2):  # a rerun replaces the table
+        got = [tuple(r) for r in P.survey_answer_table(spark, sf_dir).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, expected))

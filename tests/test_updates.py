@@ -92,6 +92,17 @@ def test_long_texts_are_shuffled_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_cleanup_undoes_a_second_update(spark):
+    videos = spark.createDataFrame([_video("v"), _video("w", desc=None), _video("x", desc="D\r\nmore" + S + " tail")], VIDEO_SCHEMA)
+    menu = spark.createDataFrame([(1, dt.date(2018, 5, 6))], "menu_id bigint, video_date date")
+    changes = spark.createDataFrame([(1, "A1", "v"), (2, "A2", "v"), (3, "a1", "v"), (4, "A1", "x")],
+                                    "seq bigint, adv_num string, video_id string")
+    twice = U.update_videos(U.update_videos(videos, menu, changes), menu, changes)
+    got = {r["video_id"]: (r["video_title"], r["video_description"]) for r in U.clean_up_notes(twice).collect()}
+    assert got == {"v": ("T (物業編號: A1) (物業編號: A2) (物業編號: a1)", "D" + S), "w": ("T", None),
+                   "x": ("T (物業編號: A1)", "D\r\nmore tail" + S)}
+
+
 def _nodes(plan):
     """All nodes of a physical plan, also below adaptive execution."""
     if plan.nodeName() == "AdaptiveSparkPlan":
