@@ -1,10 +1,10 @@
 """Exact Jaccard join of documents on word n-grams, with the links' components.
 
-Index lists. A set's shingles are ordered from rare to common. Two similar sets
-share their first common shingle within the first positions of both, so only those
-positions are indexed, and all later ones are skipped. Lists are cut into blocks by
-set size. A passage that thousands of documents share stands at late positions and
-brings nothing together on its own.
+Index lists. Shingles are ordered from rare to common, by their counts in all
+documents. Two similar sets share their first common shingle within the first
+positions of both, so only those positions are indexed, and all later ones are
+skipped. Shingles that no other set has come first and need no list. A passage that
+thousands of documents share stands at late positions and brings nothing together.
 
 Answers from similar sets. Sets that meet in a list form a group. Inside a large
 group, each set is described by its difference from the group's common content.
@@ -14,13 +14,11 @@ the most central one get its answers; only the others are looked at again.
 
 from __future__ import annotations
 
-import math
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +32,6 @@ SIMILARITY = 0.8
 GROUP_SETS = 4000
 CENTRE_SETS = 15
 ROUNDS = 4
-# Cells of the table that orders shingles by how common they are.
-CELLS = 1 << 20
-COUNTED_SHINGLES = 4_000_000
 
 
 def allowed(n: np.ndarray | int, percent: int):
@@ -44,85 +39,71 @@ def allowed(n: np.ndarray | int, percent: int):
     return n * (100 - percent) // percent
 
 
-def commonness(docs: DataFrame, words: int) -> np.ndarray:
-    """For each cell of shingle hashes, the binary logarithm of how often its shingles occur.
-
-    Shingles that stand in only one of the texts that a task reads together count
-    as rare. The table only orders shingles: it decides how much work is skipped,
-    and never which sets are similar.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
-            shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-            cells = (shingles[n > 1] % np.uint64(CELLS)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n[n > 1], pa.int64())], names=["cell", "n"])
-
-        for batch in batches:
-            sets, size = [], 0
-            for text in batch.column(0).to_pylist():
-                sets.append(shingle_set(text, words))
-                size += len(sets[-1])
-                if size >= COUNTED_SHINGLES:
-                    yield repeated(sets)
-                    sets, size = [], 0
-            if sets:
-                yield repeated(sets)
-
-    cells = (common.texts_of(docs).select("text").mapInArrow(count, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    table = np.zeros(CELLS, np.uint8)
-    table[cells["cell"]] = np.log2(cells["n"].astype("float64")).astype(np.uint8)
-    return table
-
-
-def rarest_first(shingles: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The shingles as values that sort them from rare to common, in the same order for every set."""
-    return np.sort(table[shingles % np.uint64(CELLS)].astype(np.uint64) << np.uint64(58) | mixed(shingles) >> np.uint64(6))
-
-
-def index_keys(shingles: np.ndarray, percent: int, table: np.ndarray) -> np.ndarray:
-    """Keys of the index lists that a set belongs to: one for each indexed position, in one or two size classes.
-
-    A similar set lacks at most ``n * (100 - percent) / 100`` of the ``n`` shingles,
-    so one more position than that is enough. A class spans sizes up to a factor
-    of two. A pair meets in the class of its larger set, so a set near the upper
-    end is also listed in the next class.
-    """
-    n, width = len(shingles), math.log(2)
-    first = int(math.log(n) / width + 1e-9)
-    last = int(math.log(n * 100 / percent) / width + 1e-6)
-    indexed = rarest_first(shingles, table)[:n * (100 - percent) // 100 + 1]
-    return np.concatenate([mixed(indexed + np.uint64(size_class)) for size_class in range(first, last + 1)])
+def prefix_size(n: np.ndarray | int, percent: int):
+    """So many of a set's first shingles, in an order common to all sets, hold one of any similar set."""
+    return n * (100 - percent) // 100 + 1
 
 
-def shingled(docs: DataFrame, words: int, percent: int, table: Broadcast) -> DataFrame:
-    """``doc_id, n_shingles, set_key, lists`` for every row; equal sets share a 64-bit key.
+def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, set_key, counted, further`` for every row; equal sets share a 64-bit key.
 
-    Only the first copy of a set in a task names its lists. A text without words has a null key.
+    ``counted`` holds the shingles whose occurrences are counted, a fixed share of all
+    that exist, picked by hash: enough to fill a set's first positions. ``further`` fills
+    them up in a set that has too few. Only the first copy of a set in a task has them.
+    A text without words has a null key.
     """
+    # Three fifths of a counted share would do if all its shingles were rare.
+    counted_below = np.uint64(min(1 << 16, (1 << 16) * (100 - percent) // 60))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed: set[int] = set()
+        seen: set[int] = set()
         for batch in batches:
-            sizes, keys, lists = [], [], []
+            sizes, keys, counted, further = [], [], [], []
             for text in batch.column(1).to_pylist():
                 s = shingle_set(text, words)
                 key = int(mixed(np.add.reduce(mixed(s), keepdims=True)).view(np.int64)[0]) if len(s) else None
                 sizes.append(len(s))
                 keys.append(key)
-                lists.append(index_keys(s, percent, table.value).view(np.int64) if len(s) and key not in listed else [])
-                listed.add(key)
+                chosen = (s & np.uint64(0xFFFF)) < counted_below
+                new = key is not None and key not in seen
+                counted.append(s[chosen].view(np.int64) if new else None)
+                further.append(s[~chosen][:max(0, prefix_size(len(s), percent) - chosen.sum())].view(np.int64) if new else None)
+                seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(lists, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "lists"])
+                 *(pa.array(c, pa.list_(pa.int64())) for c in (counted, further))],
+                names=["doc_id", "n_shingles", "set_key", "counted", "further"])
 
     return common.texts_of(docs).mapInArrow(
-        describe, "doc_id long, n_shingles long, set_key long, lists array<long>")
+        describe, "doc_id long, n_shingles long, set_key long, counted array<long>, further array<long>")
+
+
+def index_lists(described: DataFrame, percent: int) -> DataFrame:
+    """``set_key, list``: the shingles at each set's first positions, where another set has them too.
+
+    The order is: counted shingles of a single set, counted ones from rare to common,
+    all others. Shingles of a single set take up positions without naming a list, so
+    most sets that resemble no other are in none.
+    """
+    new = described.where("counted IS NOT NULL")
+    shingles = new.select("set_key", F.explode("counted").alias("list"))
+    repeated = (shingles.groupBy("list").agg(F.count("*").alias("n"), F.min("set_key").alias("a"), F.max("set_key").alias("b"))
+                .where("a <> b").select("list", "n"))
+    places = F.least(F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1, F.col("size"))
+    sets = (new.select("set_key", "n_shingles", F.size("counted").alias("size"), "further").dropDuplicates(["set_key"]))
+    in_others = (shingles.join(repeated, "list").groupBy("set_key")
+                 .agg(F.array_sort(F.collect_set(F.struct("n", "list"))).alias("repeated")))
+    free = places - (F.col("size") - F.size("repeated"))
+    first = (in_others.join(sets, "set_key").where(free > 0)
+             .select("set_key", F.explode(F.slice("repeated", F.lit(1), free.cast("int"))).alias("found"))
+             .select("set_key", "found.list"))
+    return first.unionAll(sets.select("set_key", F.explode("further")))
 
 
 def neighbours(lists: DataFrame) -> DataFrame:
     """``a, b``: each set with the smallest one in each of its lists, so every list stays connected."""
-    smallest = F.first("set_key").over(Window.partitionBy("list").orderBy("set_key"))
-    return (lists.select("set_key", smallest.alias("b")).where("b <> set_key")
+    smallest = lists.groupBy("list").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b <> last")
+    return (lists.join(smallest, "list").where("b <> set_key")
             .select(F.col("set_key").alias("a"), "b").distinct())
 
 
@@ -167,7 +148,7 @@ def compared(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return groups.groupBy(*keys).applyInPandas(compare, "a long, b long")
 
 
-def differences(large: DataFrame, percent: int, table: Broadcast) -> DataFrame:
+def differences(large: DataFrame, percent: int) -> DataFrame:
     """``set_key, grp, slack, lists`` of the sets of large groups, seen from their group's centre.
 
     The centre holds the shingles of most of a few members. With ``d`` shingles of
@@ -192,7 +173,7 @@ def differences(large: DataFrame, percent: int, table: Broadcast) -> DataFrame:
                 d = np.setxor1d(shingles, centre, assume_unique=True)
                 slack.append(len(shingles) * (100 - percent) - len(d) * (100 + percent))
                 # Similar sets share all but ``allowed`` of a longer difference, so that many and one suffice.
-                order = rarest_first(d.astype(np.int64).view(np.uint64), table.value)[:allowed(len(shingles), percent) + 1]
+                order = np.sort(mixed(d.astype(np.int64).view(np.uint64)))[:allowed(len(shingles), percent) + 1]
                 lists.append(mixed(order + np.uint64(grp % (1 << 63))).view(np.int64))
             yield pd.DataFrame({"set_key": batch["set_key"], "grp": batch["grp"], "slack": slack, "lists": lists})
 
@@ -211,7 +192,7 @@ def compared_in_blocks(large: DataFrame, percent: int) -> DataFrame:
                     ["grp", "low", "high"], percent)
 
 
-def components_of(sets: DataFrame, groups: DataFrame, percent: int, table: Broadcast) -> DataFrame:
+def components_of(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of the links between the sets of each group.
 
     A group that one task compares has its components at once. Larger groups
@@ -233,7 +214,7 @@ def components_of(sets: DataFrame, groups: DataFrame, percent: int, table: Broad
         if round_ == ROUNDS:
             links.append(common.stored(compared_in_blocks(large, percent), "links"))
             break
-        seen = differences(large, percent, table)
+        seen = differences(large, percent)
         best = seen.groupBy("grp").agg(F.max(F.struct("slack", "set_key")).alias("best"))
         seen = seen.join(best, "grp").withColumn("apart", F.col("slack") + F.col("best.slack") < 0)
         links.append(seen.where("not apart").select(F.col("set_key").alias("a"), F.col("best.set_key").alias("b")))
@@ -255,10 +236,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = int(10
     reach. A null or empty text has no shingles and links with nothing.
     Shingles and sets are told apart by 64-bit hashes.
     """
-    spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(commonness(docs, words))
-    described = common.stored(shingled(docs, words, percent, table), "shingled")
-    groups = connected_components(neighbours(described.select("set_key", F.explode("lists").alias("list"))))
+    described = common.stored(shingled(docs, words, percent), "shingled")
+    groups = connected_components(neighbours(common.stored(index_lists(described, percent), "index-lists")))
     first = (described.join(groups, F.col("set_key") == F.col("node"), "left_semi")
              .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
 
@@ -270,7 +249,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = int(10
 
     sets = common.stored(common.texts_of(docs).join(first, "doc_id").select("set_key", "text").mapInArrow(
         shingle, "set_key long, shingles array<long>"), "sets")
-    linked = components_of(sets, groups, percent, table)
+    linked = components_of(sets, groups, percent)
     documents = described.select("doc_id", "n_shingles", "set_key").join(
         linked, F.col("set_key") == F.col("node"), "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("class"))
