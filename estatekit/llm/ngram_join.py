@@ -29,7 +29,9 @@ from estatekit.llm.shingles import mixed, shingle_set
 WORDS = 5
 SIMILARITY = 0.8
 # Sets of a group of up to this many are compared in one task.
-GROUP_SETS = 4000
+GROUP_SETS = 12_000
+# One of so many shingles, picked by hash, has its occurrences counted.
+COUNTED_ONE_OF = 3
 CENTRE_SETS = 15
 ROUNDS = 4
 
@@ -52,9 +54,6 @@ def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     them up in a set that has too few. Only the first copy of a set in a task has them.
     A text without words has a null key.
     """
-    # Three fifths of a counted share would do if all its shingles were rare.
-    counted_below = np.uint64(min(1 << 16, (1 << 16) * (100 - percent) // 60))
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -64,7 +63,7 @@ def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 key = int(mixed(np.add.reduce(mixed(s), keepdims=True)).view(np.int64)[0]) if len(s) else None
                 sizes.append(len(s))
                 keys.append(key)
-                chosen = (s & np.uint64(0xFFFF)) < counted_below
+                chosen = s % np.uint64(COUNTED_ONE_OF) == 0
                 new = key is not None and key not in seen
                 counted.append(s[chosen].view(np.int64) if new else None)
                 further.append(s[~chosen][:max(0, prefix_size(len(s), percent) - chosen.sum())].view(np.int64) if new else None)
@@ -110,6 +109,44 @@ def neighbours(lists: DataFrame) -> DataFrame:
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set that links reach from it.
 
+    The sets are indexed once more by their first shingles, this time by how many sets
+    of this group hold each one. Few then meet in a list, and only those are compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, shingle, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((shingle, owners[shingle], owner))
+    place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    shingle = shingle[order]
+    indexed = (place < prefix_size(sizes, percent)[owner]) & (owners[shingle] > 1)
+    by_list = np.lexsort((owner[indexed], shingle[indexed]))
+    shingle, owner = shingle[indexed][by_list], owner[indexed][by_list]
+    together = shingle[1:] == shingle[:-1]
+    met = reached(np.arange(len(sets)), owner[:-1][together], owner[1:][together])
+    members = np.argsort(met, kind="stable")
+    first = np.arange(len(sets))
+    for group in np.split(members, np.flatnonzero(np.diff(met[members])) + 1):
+        if len(group) > 1:
+            first[group] = group[compared_sets([sets[i] for i in group], percent)]
+    return first
+
+
+def reached(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest number that the links between ``a`` and ``b`` reach from each one."""
+    while True:
+        nearer = first.copy()
+        least = np.minimum(first[a], first[b])
+        for side in (a, b, first[a], first[b]):
+            np.minimum.at(nearer, side, least)
+        nearer = nearer[nearer]
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
+def compared_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """``linked_sets`` by comparing all pairs.
+
     Intersections come from products of blocks of the incidence matrix. Shingles
     of a single set add nothing to them.
     """
