@@ -150,11 +150,10 @@ class Block:
         text[:, -1] = after
         shown = np.ones(text.shape, bool)
         shown[:, :-2] = ids[:, None] >= powers[:-1]
-        ends = np.cumsum(shown.sum(1))[np.cumsum(self.n_a + self.n_b) - 1] if len(ids) else np.zeros(len(self.n_a), int)
+        written = np.concatenate([[0], np.cumsum(shown.sum(1))])[np.concatenate([[0], np.cumsum(self.n_a + self.n_b)])]
         flat = text[shown].tobytes().decode()
-        starts = np.concatenate([[0], ends[:-1]])
         n = np.diff(np.searchsorted(last_a, np.cumsum(self.n_a) - 1, "right"), prepend=0)
-        return n, [flat[i:j - 1] for i, j in zip(starts, ends)]
+        return n, [flat[i:max(i, j - 1)] for i, j in zip(written, written[1:])]
 
 
 def tokenized(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:

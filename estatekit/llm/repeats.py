@@ -206,4 +206,5 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing every repeated string of 400 bytes takes from each document, and a digest of the rest."""
     return without_repeats(common.documents(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"))
