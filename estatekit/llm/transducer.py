@@ -74,7 +74,7 @@ class StreamingEncoder:
 
     WINDOW = 4096
     BLOCK = 1 << 20
-    WORDS_KEPT = 400_000
+    WORDS_KEPT = 150_000
     LONGEST_KEPT = 64
     # White space, without the separators that only Python counts as such.
     SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -178,6 +178,16 @@ def token_bytes(path: str, spelled: bool) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
+# Documents that a worker holds in coded form at once.
+SLICE = 500
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, SLICE):
+            yield batch.slice(i, SLICE)
+
+
 @lru_cache
 def encoder(path: str) -> StreamingEncoder:
     """One encoder for each file and Python worker."""
@@ -190,7 +200,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     A null or empty text has no ids. Repeated rows stay repeated.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             coded = [b"".join(encoder(path).encode(text)) for text in batch.column(1).to_pylist()]
             offsets = pa.array([0, *map(len, coded)], pa.int64()).to_numpy().cumsum() // 4
             values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(coded))])
@@ -203,7 +213,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, path: str, spelled: bool = True) -> DataFrame:
     """Add ``text``, the decoded ``ids``, to rows of ``doc_id, ids``; see :class:`StreamingDecoder`."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = []
             for ids in batch.column(1):
                 machine, ids = StreamingDecoder(path, spelled), ids.values
