@@ -9,10 +9,13 @@ bit-parallel edit distance then verifies the text around each hit.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.llm import common
@@ -143,7 +146,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(common.documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
-    leaks = common.stored(find_leaks(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+def holds_no_item(items: Broadcast, error_share: float) -> Callable[[str], Column]:
+    """A condition on a text column: none of ``items`` stands in the text. A null text holds none."""
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = ItemMatcher(items.value, error_share)
+        for texts in batches:
+            yield pd.Series([not (t and matcher.matches(t)) for t in texts], dtype=bool)
+
+    return clean
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` without the documents that hold a test item.
+
+    Each row is judged by its own text, with or without a ``doc_id``. Between two
+    blocks of items the remaining rows are stored, so a task never holds the items
+    of both.
+    """
+    for i, block in enumerate(item_blocks(items, block_chars)):
+        clean = holds_no_item(docs.sparkSession.sparkContext.broadcast(block), error_share)
+        docs = (common.stored(docs, "checked-for-leaks") if i else docs).where(clean("text"))
+    return docs
