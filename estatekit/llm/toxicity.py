@@ -21,7 +21,6 @@ from estatekit.sources.tables import read_table
 
 # The model is fitted on at most this many labelled documents, picked by a hash of their id.
 MAX_TRAINING_ROWS = 12_000
-MAX_WORDS = 4000
 MIN_DOCUMENTS = 5
 MIN_CERTAINTY = 3.0
 GRADES = 4
@@ -81,8 +80,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     documents mark them, and a toxic document's grade rises with its markers: 1
     for up to one, 2 for two or three, 3 for more. Without both labels nothing is toxic.
     """
-    sample = (labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    sample = common.hashed_sample(labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+                                  .select("doc_id", "toxic").dropDuplicates(["doc_id"]), ["doc_id"], max_rows)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     # The sample has at most ``max_rows`` short rows.
     rows = common.stored(common.texts_of(docs).join(F.broadcast(sample), "doc_id").select("toxic", words.alias("words")),
@@ -97,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     certainty = F.abs("ratio") * F.sqrt(F.col("n") * share * (1 - share))
     known = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
              .agg(F.count("*").alias("n"), ratio.alias("ratio")).where((F.col("n") >= MIN_DOCUMENTS) & (certainty >= MIN_CERTAINTY))
-             .orderBy(certainty.desc(), "word").limit(MAX_WORDS).toPandas())
+             .orderBy("word").toPandas())
     number = {w: i for i, w in enumerate(known["word"])}
     marker = ((known["ratio"] > 3) & (known["n"] >= 0.01 * n[1])).to_numpy()
 

@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from estatekit.llm import (common, credentials, decontamination, licences, ngram_join, packing, perplexity,
                            quality_rules, repeats, suffix_array, token_files, toxicity)
@@ -161,6 +163,30 @@ def test_credentials_link_their_parts(spark, empty):
     assert credentials.redact(empty).columns == empty.columns and credentials.redact(empty).count() == 0
 
 
+def test_redaction_needs_no_ids(spark):
+    # The passwords are made up for the test.
+    rows = [(None, "password=hunter22x", 1), (7, "nothing here", 2), (7, "token: abcdef99", 3), (None, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _spans int")
+    assert {r["_spans"]: r.text for r in credentials.redact(docs).collect()} == {
+        1: "[assign]", 2: "nothing here", 3: "[assign]", 4: None}
+
+
+def test_endpoints_match_the_plain_pattern():
+    plain = re.compile(r"\b[a-z][a-z0-9+.-]*://[^\s\"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b", re.A)
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choice(["a", "B", "9", ".", "-", "://", " ", '"', "10.0.0.1:80", "é", "_"]) for _ in range(12))
+        assert sorted(credentials.endpoints(text)) == [m.span() for m in plain.finditer(text)], text
+
+
+@pytest.mark.parametrize("unit", ["a.", "f" * 24 + " http://h/x ", "aB3" * 12 + " user=ann ", "token   "])
+def test_credentials_in_very_long_texts(unit):
+    text = unit * (1_000_000 // len(unit))
+    started = time.process_time()
+    credentials.redacted(text)
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("equals", ["=", " = "])
 def test_both_spellings_of_a_key_file(spark, equals):
     # The keys below are made up for the test.
@@ -204,7 +230,10 @@ def test_benchmark_items_with_edits(spark, empty):
         found = {(r.doc_id, r.item_id): r.distance for r in decontamination.find_leaks(docs, items, block_chars=block).collect()}
         assert found == {(2, 1): 0, (3, 1): 3}
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {0, 1, 4, 5}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items, block_chars=10).collect()} == {0, 1, 4, 5}
     assert decontamination.without_leaks(empty, items).count() == 0
+    without_ids = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert decontamination.without_leaks(without_ids, items).count() == 4
 
 
 def test_bit_parallel_distance_matches_table():
@@ -306,10 +335,13 @@ def test_licences_of_held_out_wording(spark, empty):
     background = [(i, "\n".join(made_up(12, 10 * i + k) for k in range(5)), 1) for i in range(60)]
     notices = {100: ("This code is released under the MIT License, enjoy.", "MIT"),
                101: (made_up(9, 1) + "\nLicensed under CC BY-NC 4.0.\n" + made_up(9, 2), "CC-BY-NC"),
-               102: ("Copyright Ann. Licensed under the Apache License, Version 2.0 (the License)", "Apache-2.0")}
+               102: ("Copyright Ann. Licensed under the Apache License, Version 2.0 (the License)", "Apache-2.0"),
+               103: ("SPDX-License-Identifier: MIT", "MIT"), 104: ("License: MIT", "MIT"),
+               105: ("Licensed under the MIT License", "MIT"), 106: ("# SPDX-License-Identifier: BSD-3-Clause", "BSD"),
+               107: ("Lizenziert unter der MIT-Lizenz.", "MIT"), 108: ("Released under a proprietary licence.", "unknown")}
     rows = background + [(i, t, 1) for i, (t, _) in notices.items()] + [(200, None, 1), (201, "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, words int")
-    model, bar = licences.train(licences.paragraphs(docs))
+    model, bar = licences.train(docs)
     found = licences.find_licences(docs, model, bar).collect()
     assert {r.doc_id: r.family for r in found} == {i: family for i, (_, family) in notices.items()}
     assert licences.find_licences(empty, model, bar).count() == 0
