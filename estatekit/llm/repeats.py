@@ -147,7 +147,7 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """``doc_id, text, runs`` for every row: byte ranges covered by strings that also start elsewhere.
+    """``doc_id, text, runs`` for every row with a ``doc_id``: byte ranges covered by strings that also start elsewhere.
 
     A string of ``length`` bytes counts as repeated if it starts at any other
     place, in the same text or another. Null texts count as empty; texts shorter
