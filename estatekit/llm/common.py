@@ -41,18 +41,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def hashed_sample(df: DataFrame, columns: list[str], size: int) -> DataFrame:
-    """The ``size`` rows with the smallest hashes of ``columns``; all rows if there are no more.
+def hashed_share(df: DataFrame, columns: list[str], size: int) -> DataFrame:
+    """About twice ``size`` rows, those with the smallest hashes of ``columns``; all rows if there are no more."""
+    share = (2 * size + 100) / max(df.count(), 1)
+    return df.where(F.xxhash64(*columns) < int(share * (1 << 64)) - (1 << 63)) if share < 1 else df
 
-    Rows far above the last hash wanted are left out first, so the single task that
-    orders the rest gets about twice ``size`` rows however large ``df`` is.
-    """
-    total = df.count()
-    place = F.xxhash64(*columns)
-    share = (2 * size + 100) / max(total, 1)
-    if share < 1:
-        df = df.where(place < int(share * (1 << 64)) - (1 << 63))
-    return df.orderBy(place, *columns).limit(size)
+
+def hashed_sample(df: DataFrame, columns: list[str], size: int) -> DataFrame:
+    """The ``size`` rows with the smallest hashes of ``columns``; the task that orders them never gets many more."""
+    return hashed_share(df, columns, size).orderBy(F.xxhash64(*columns), *columns).limit(size)
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:

@@ -53,7 +53,7 @@ OTHER_NOTICES = (
 )
 
 FEATURES = 1 << 15
-# At most this many ordinary paragraphs train the classifier. They come from as many documents, picked by hash.
+# At most this many ordinary paragraphs train the classifier. They come from about twice as many documents, picked by hash.
 ORDINARY_PARAGRAPHS = 4000
 # A finding keeps its family if this share of a template's word pairs stands in the line.
 MIN_SHARED = 0.6
@@ -98,7 +98,7 @@ def training_rows(docs: DataFrame, known: list[Row]) -> DataFrame:
     notice = F.array(*[F.struct(F.lit(r.label).alias("label"), F.array(*map(F.lit, r.words)).alias("words"))
                        for r in known])
     spoken = F.array(*map(F.lit, sorted({" ".join(p) for r in known for p in zip(r.words, r.words[1:])})))
-    sample = common.hashed_sample(common.texts_of(docs), ["doc_id"], ORDINARY_PARAGRAPHS)
+    sample = common.hashed_share(common.texts_of(docs), ["doc_id"], ORDINARY_PARAGRAPHS)
     ordinary = common.stored(
         NGram(n=2, inputCol="words", outputCol="pairs").transform(paragraphs(sample).select("words").distinct())
         .where(~F.arrays_overlap("pairs", spoken)).select("words", F.xxhash64("words").alias("place"))
