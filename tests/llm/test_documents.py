@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -142,9 +144,58 @@ def test_perplexity_separates_noise(spark):
     assert perplexity.classify(docs.where("doc_id >= 200"), docs.where("false")).where("kept").count() == 1
 
 
-def test_ngram_model_sums_to_one(docs):
-    chance = 2.0 ** -perplexity.train(docs).astype(float)
-    assert np.allclose(chance.reshape(-1, perplexity.SYMBOLS).sum(1), 1, atol=1e-4)
+def test_perplexity_matches_brute_force(spark):
+    """Kneser-Ney over word pairs, computed from dictionaries of words instead of arrays and joins."""
+    known = ["the cat sat on the mat", "The dog sat on the cat", "a dog ate the mat", "on the mat sat a dog", "", None]
+    asked = ["the cat ate the dog", "on the mat", "zebra the zebra", "the the the the", " \n", None, "the cat"]
+    pairs, words = Counter(), {w for t in known + asked if t for w in t.lower().split()}
+    for t in known:
+        line = ["", *(t or "").lower().split(), ""]
+        pairs.update(zip(line, line[1:]) if len(line) > 2 else [])
+
+    def cut(counts):
+        t = [max(1, sum(c == k for c in counts)) for k in range(1, 5)]
+        steps = [min(k, max(0.1, k - (k + 1) * t[0] / (t[0] + 2 * t[1]) * t[k] / t[k - 1])) for k in (1, 2, 3)]
+        return lambda c: steps[min(c, 3) - 1] if c else 0
+
+    before = Counter(w for _, w in pairs)
+    low, high = cut(before.values()), cut(pairs.values())
+
+    def chance(v, w):
+        alone = (before[w] - low(before[w]) + sum(map(low, before.values())) / perplexity.CLASSES) / len(pairs)
+        after = {b: n for (a, b), n in pairs.items() if a == v}
+        total = sum(after.values())
+        return (after.get(w, 0) - high(after.get(w, 0)) + sum(map(high, after.values())) * alone) / total if total else alone
+
+    assert len({int(perplexity.word_classes(w)[1]) for w in words}) == len(words)  # no two share a class
+    schema = "doc_id long, text string"
+    counts = perplexity.count_pairs(spark.createDataFrame(list(enumerate(known)), schema), 3)
+    rows = spark.createDataFrame([*enumerate(asked[:-1]), (None, asked[-1])], schema).repartition(3)
+    got = {r.doc_id: r.perplexity for r in perplexity.score(rows, counts, 3).collect()}
+    assert len(got) == len(asked)
+    for i, text in zip([*range(len(asked) - 1), None], asked):
+        line = ["", *(text or "").lower().split(), ""]
+        bits = [-math.log2(chance(v, w)) for v, w in zip(line, line[1:])]
+        assert got[i] == (pytest.approx(2 ** (sum(bits) / len(bits))) if len(line) > 2 else None)
+
+
+def test_word_model_sums_to_one(docs):
+    counts = perplexity.count_pairs(docs, 2)
+    model, rows = perplexity.WordModel.of(perplexity.class_totals(counts)), counts.collect()
+    pairs = np.concatenate([np.cumsum(perplexity.unpacked(r.pairs)) for r in rows])
+    n = np.concatenate([perplexity.unpacked(r.n) for r in rows])
+    for first in [0, 5, *(pairs[:3] >> perplexity.CLASS_BITS)]:
+        every = (np.int64(first) << perplexity.CLASS_BITS) | np.arange(perplexity.CLASSES)
+        chance, own = model.without_pair(every), pairs >> perplexity.CLASS_BITS == first
+        chance[pairs[own] & (perplexity.CLASSES - 1)] = model.with_pair(pairs[own], n[own])
+        assert chance.sum() == pytest.approx(1)
+
+
+def test_rows_with_equal_or_no_ids_are_all_judged(spark, docs, empty):
+    rows = docs.select("doc_id", "text", "lang").unionByName(docs.selectExpr("doc_id % 4 doc_id", "text", "lang"))
+    rows = rows.unionByName(docs.selectExpr("null doc_id", "text", "lang"))
+    assert perplexity.classify(rows, docs.select("doc_id")).count() == 3 * docs.count()
+    assert perplexity.classify(empty, docs.select("doc_id")).count() == 0
 
 
 def test_credentials_link_their_parts(spark, empty):
