@@ -3,8 +3,10 @@
 Equal strings must meet in one task. Each string of ``length`` bytes is placed by
 its anchor: the run of ANCHOR_BYTES inside it with the smallest hash. Equal strings
 have equal anchors, so strings whose anchor occurs once are unique. The stretches
-around the other anchors are dealt to shards. In a shard, a suffix array by induced
-sorting and its permuted common prefixes show which strings start twice.
+around the other anchors are dealt to shards, one copy of each. In a shard, a suffix
+array by induced sorting and its permuted common prefixes show which strings start
+twice. An anchor with too many different stretches for one shard has its strings
+counted by hash instead.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from estatekit.llm.suffix_array import common_prefixes, suffix_array
 REPEAT_BYTES = 400
 ANCHOR_BYTES = 150
 SHARD_BYTES = 3 << 20
+FREQUENT = 1000
 # Texts are hashed in pieces of this size, which bounds memory for very long ones.
 PIECE_BYTES = 1 << 21
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -54,8 +57,8 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(right[:n], left[width - 1:width - 1 + n]) & np.uint64((1 << 22) - 1)).astype(np.int64)
 
 
-def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(anchor hash, start, end, place of the anchor, hash of the content) of stretches that cover all strings.
+def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """(anchor hash, start, end, hash of the content) of stretches that cover all strings.
 
     A stretch holds the consecutive strings that share an anchor.
     """
@@ -65,54 +68,65 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int, in
         anchor = smallest_in_windows(hashes, length - ANCHOR_BYTES + 1)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(anchor)) - 1
-        for h, a, b, at in zip(hashes[anchor[first]].view(np.int64).tolist(), first.tolist(),
-                               (last + length).tolist(), anchor[first].tolist()):
-            yield h, begin + a, begin + b, at - a, xxhash.xxh3_64_intdigest(piece[a:b]) - (1 << 63)
+        for h, a, b in zip(hashes[anchor[first]].view(np.int64).tolist(), first.tolist(), (last + length).tolist()):
+            yield h, begin + a, begin + b, xxhash.xxh3_64_intdigest(piece[a:b]) - (1 << 63)
 
 
 def locate(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, anchor, start, end, at, content`` of every stretch of every text."""
+    """``doc_id, anchor, start, end, content`` of every stretch of every text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 ids, texts = (batch.column(k).slice(i, 500).to_pylist() for k in (0, 1))
                 rows = [(d, *s) for d, t in zip(ids, texts) for s in stretches(t.encode("utf-8", "surrogatepass"), length)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6)],
-                                                 names=["doc_id", "anchor", "start", "end", "at", "content"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
+                                                 names=["doc_id", "anchor", "start", "end", "content"])
 
-    return docs.mapInArrow(find, "doc_id long, anchor long, start long, end long, at long, content long")
+    return docs.mapInArrow(find, "doc_id long, anchor long, start long, end long, content long")
 
 
-def cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``place, anchor, content, skipped, bytes``: the text of one copy of each wanted stretch.
+def cut(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``anchor, content, bytes``: the text of one copy of each wanted stretch."""
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, parts in zip(batch.column("text"), batch.column("parts")):
+                data, parts = text.as_py().encode("utf-8", "surrogatepass"), parts.as_py()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p["anchor"] for p in parts], pa.int64()), pa.array([p["content"] for p in parts], pa.int64()),
+                     pa.array([data[p["start"]:p["end"]] for p in parts], pa.binary())], names=["anchor", "content", "bytes"])
+
+    parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "start", "end")).alias("parts"))
+    return docs.join(parts, "doc_id").select("text", "parts").mapInArrow(slices, "anchor long, content long, bytes binary")
+
 
-    A stretch whose anchor has too much text for one shard is cut finer: into runs
-    of eight strings, placed by their offset and by all the bytes that the eight share.
+def with_totals(rows: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of stored ``rows`` with ``totals``, which has one row for each key and the number ``n`` of its rows.
+
+    Keys with more than one in FREQUENT of all rows, of which there are fewer than
+    FREQUENT, are sent to every task. Their rows stay where they are.
     """
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    many = F.col("n") > rows.count() / FREQUENT
+    frequent = F.broadcast(totals.where(many))
+    others = rows.join(F.broadcast(totals.where(many).select(keys)), keys, "left_anti").join(totals.where(~many), keys)
+    return rows.join(frequent, keys).unionByName(others)
+
+
+def repeated_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """``anchor, content, from, to`` of every string of ``length`` bytes that starts twice or more in the pieces.
+
+    Counts hashes of single strings, so no task needs all the pieces of an anchor.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, parts in zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist()):
-                data = text.encode("utf-8", "surrogatepass")
-                for p in parts:
-                    piece = data[p["start"]:p["end"]]
-                    if not p["crowded"]:
-                        rows.append((p["anchor"], p["anchor"], p["content"], 0, piece))
-                        continue
-                    for block in range((p["at"] - len(piece) + length) // 8, p["at"] // 8 + 1):
-                        a, b = max(0, p["at"] - 8 * block - 7), min(len(piece) - length, p["at"] - 8 * block)
-                        if a <= b:
-                            shared = piece[p["at"] - 8 * block:p["at"] - 8 * block - 7 + length]
-                            place = xxhash.xxh3_64_intdigest(shared, seed=block % (1 << 32)) - (1 << 63)
-                            rows.append((place, p["anchor"], p["content"], a, piece[a:b + length]))
-            kinds = (*[pa.int64()] * 4, pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                                             names=["place", "anchor", "content", "skipped", "bytes"])
-
-    parts = wanted.groupBy("doc_id").agg(F.collect_list(
-        F.struct("anchor", "content", "start", "end", "at", "crowded")).alias("parts"))
-    return docs.join(parts, "doc_id").select("text", "parts").mapInArrow(
-        slices, "place long, anchor long, content long, skipped long, bytes binary")
+            for anchor, content, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                n = len(piece) - length + 1
+                hashes = [xxhash.xxh3_64_intdigest(piece[i:i + length]) - (1 << 63) for i in range(n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (
+                    hashes, np.full(n, anchor), np.full(n, content), np.arange(n))], names=["string", "anchor", "content", "from"])
+
+    strings = common.stored(pieces.mapInArrow(split, "string long, anchor long, content long, from long"), "strings")
+    often = common.stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1"), "repeated-strings")
+    return with_totals(strings, often, ["string"]).select("anchor", "content", "from", (F.col("from") + length).alias("to"))
 
 
 def repeated_runs(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
@@ -155,32 +169,36 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """
     docs = common.texts_of(docs).where("doc_id is not null")
     located = common.stored(locate(docs, length), "stretches")
-    often = located.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-    found = common.stored(located.join(often.where("n > 1").select("anchor", "mixed"), "anchor"), "repeated-anchors")
-    one = F.min(F.struct("doc_id", "start", "end", "at"))
-    kinds = common.stored(found.groupBy("anchor", "content", "mixed").agg(F.count("*").alias("copies"), one.alias("one"))
-                          .select("anchor", "content", "mixed", "copies", "one.*"), "stretch-kinds")
-    # A stretch that occurs twice is repeated throughout. The others need their anchor's texts compared.
+    # Copies of a stretch are merged before anything else, so a passage of many documents is one row from here on.
+    kinds = common.stored(located.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("one"))
+        .select("anchor", "content", "copies", "one.*"), "stretch-kinds")
     size = F.sum(F.col("end") - F.col("start"))
-    crowded = kinds.where("mixed").groupBy("anchor").agg((size > SHARD_BYTES).alias("crowded"))
-    total = kinds.where("mixed").agg(size.alias("bytes")).first().bytes or 0
+    anchors = common.stored(kinds.groupBy("anchor").agg(F.count("*").alias("n"), size.alias("size")).where("n > 1"), "anchors")
+    # A stretch that occurs twice is repeated throughout. Different ones with the same anchor are compared.
+    mixed = common.stored(with_totals(kinds, anchors, ["anchor"]).drop("n"), "mixed-stretches")
+    crowded = F.col("size") > SHARD_BYTES
+    total = anchors.where(~crowded).agg(F.sum("size")).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_BYTES))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         runs = repeated_runs(rows["bytes"].to_list(), length)
-        out = [(a, c, s + x, s + y) for a, c, s, found_ in zip(rows["anchor"], rows["content"], rows["skipped"], runs)
-               for x, y in found_]
+        out = [(a, c, x, y) for a, c, found in zip(rows["anchor"], rows["content"], runs) for x, y in found]
         return pd.DataFrame(out, columns=["anchor", "content", "from", "to"]).astype("int64")
 
-    compared = (cut(docs, kinds.where("mixed").join(crowded, "anchor"), length)
-                .groupBy(F.pmod(F.xxhash64("place"), F.lit(shards)).alias("shard"))
+    compared = (cut(docs, mixed.where(~crowded)).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
                 .applyInPandas(compare, "anchor long, content long, from long, to long"))
+    if not anchors.where(crowded).isEmpty():
+        compared = compared.unionByName(repeated_strings(cut(docs, mixed.where(crowded)), length))
     whole = kinds.where("copies > 1").select("anchor", "content", F.lit(0).cast("long").alias("from"),
                                              (F.col("end") - F.col("start")).alias("to"))
-    ranges = (found.join(compared.unionAll(whole), ["anchor", "content"])
-              .groupBy("doc_id").agg(F.collect_list(F.struct(
-                  (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("runs")))
-    return docs.join(ranges, "doc_id", "left")
+    ranges = (compared.unionByName(whole).groupBy("anchor", "content")
+              .agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+              .join(kinds.select("anchor", "content", F.col("copies").alias("n")), ["anchor", "content"]))
+    found = with_totals(located, common.stored(ranges, "repeated-ranges"), ["anchor", "content"])
+    runs = (found.select("doc_id", "start", F.explode("ranges").alias("r")).groupBy("doc_id").agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to"))).alias("runs")))
+    return docs.join(runs, "doc_id", "left")
 
 
 def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:

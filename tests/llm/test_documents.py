@@ -68,9 +68,10 @@ def test_repeated_strings_match_brute_force(docs, texts, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
-def test_crowded_anchors_are_cut_finer(docs, monkeypatch):
+@pytest.mark.parametrize("setting, value", [("SHARD_BYTES", 1000), ("FREQUENT", 2)])
+def test_crowded_and_frequent_anchors_change_nothing(docs, monkeypatch, setting, value):
     whole = sorted(map(tuple, repeats.without_repeats(docs).collect()))
-    monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(repeats, setting, value)
     assert sorted(map(tuple, repeats.without_repeats(docs).collect())) == whole
 
 
