@@ -187,11 +187,20 @@ def pivot_choices(unpivoted: DataFrame, labels: Sequence[str], names: Sequence[s
     """One row per respondent, one column per listed choice: the sum of its flags.
 
     A choice the respondent was not offered is NULL, not 0; unlisted choices
-    are ignored. Written as conditional sums so the whole pivot is one
-    hash aggregation that combines map-side.
+    are ignored. A name that an earlier choice has, in any case, gets the choice's
+    number. Written as conditional sums so the whole pivot is one hash aggregation
+    that combines map-side.
     """
+    taken, unique = {"respondent", *(n.lower() for n in names)}, []
+    for i, name in enumerate(names, 1):
+        if name.lower() in [n.lower() for n in unique]:
+            name = f"{name}_{i}"
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+        unique.append(name)
     aggs = [F.sum(F.when(F.col("AvailableChoice") == F.lit(label), F.col("IsSelected")))
-            .cast("int").alias(name) for label, name in zip(labels, names)]
+            .cast("int").alias(name) for label, name in zip(labels, unique)]
     return unpivoted.groupBy("Respondent").agg(*aggs)
 
 

@@ -182,3 +182,11 @@ def test_answer_table_matches_parsed_json(spark, sf_dir):
     for _ in range(2):  # a rerun replaces the table
         got = [tuple(r) for r in P.survey_answer_table(spark, sf_dir).collect()]
     assert sorted(map(str, got)) == sorted(map(str, expected))
+
+
+def test_choices_with_equal_names_keep_their_own_columns(spark):
+    long = spark.createDataFrame([("001", "A (b)", 1), ("001", "a b", 0), ("002", "A-b", 1)],
+                                 "Respondent string, AvailableChoice string, IsSelected int")
+    wide = S.pivot_choices(long, ["A (b)", "a b", "A-b", "c"], ["q1_A_b", "q1_a_b", "q1_A_b", "q1_A_b_2"])
+    assert wide.columns == ["Respondent", "q1_A_b", "q1_a_b_2_", "q1_A_b_3", "q1_A_b_2"]
+    assert sorted(map(tuple, wide.collect())) == [("001", 1, 0, None, None), ("002", None, None, 1, None)]
