@@ -259,35 +259,32 @@ def weekly_hits_forecast(metrics: DataFrame, history_weeks: int | None = None) -
     week, never below 0. With one week of history the forecast is that week.
     ``history_weeks`` limits the fit to the most recent weeks.
     """
-    span = (metrics.groupBy("district")
-            .agg(F.min("week").alias("first_week"), F.max("week").alias("_last"))
-            .withColumn("last_week", F.max("_last").over(Window.partitionBy()))
-            .drop("_last"))
+    # A district has few weeks, so its whole series fits a row and the metrics are computed once.
+    hits = F.coalesce("hits", F.lit(0)).cast("double").alias("hits")
+    series = (metrics.where(F.col("week").isNotNull()).groupBy("district")
+              .agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"),
+                   F.collect_list(F.struct("week", hits)).alias("weeks"))
+              .withColumn("last_week", F.max("last_week").over(Window.partitionBy())))
     if history_weeks:
-        span = span.withColumn("first_week", F.greatest(
+        series = series.withColumn("first_week", F.greatest(
             "first_week", F.date_sub("last_week", 7 * (history_weeks - 1))))
-    grid = span.select("district", "first_week", "last_week",
-                       F.explode(F.sequence("first_week", "last_week",
-                                            F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    actual = metrics.select(F.col("district").alias("_d"), F.col("week").alias("_w"),
-                            F.col("hits").alias("_h"))
-    series = (grid.join(actual, (F.col("week") == F.col("_w")) & F.col("district").eqNullSafe(F.col("_d")),
-                        "left")
-              .select("district", "first_week", "last_week", "week",
-                      F.coalesce(F.col("_h"), F.lit(0)).cast("double").alias("hits")))
-    t = (F.datediff("week", "first_week") / 7).cast("double")
-    fit = (series.withColumn("t", t).groupBy("district", "first_week", "last_week")
-           .agg(F.count(F.lit(1)).alias("weeks_used"),
-                F.regr_slope("hits", "t").alias("slope"),
-                F.regr_intercept("hits", "t").alias("intercept"),
-                F.avg("hits").alias("mean_hits"),
-                F.max_by("hits", "t").alias("last_week_hits")))
-    next_t = (F.datediff("last_week", "first_week") / 7 + 1).cast("double")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * next_t, F.col("mean_hits"))
-    return fit.select(
+
+    def total(value) -> Column:
+        used = F.filter("weeks", lambda w: w["week"] >= F.col("first_week"))
+        return F.aggregate(used, F.lit(0.0), lambda so_far, w: so_far + value(w))
+
+    # Missing weeks add nothing to either sum; only the number of weeks counts them.
+    sums = series.select(
+        "district", "last_week", (F.datediff("last_week", "first_week") / 7 + 1).cast("bigint").alias("weeks_used"),
+        total(lambda w: w["hits"]).alias("hits"),
+        total(lambda w: w["hits"] * F.datediff(w["week"], "first_week") / 7).alias("hits_by_week"),
+        total(lambda w: F.when(w["week"] == F.col("last_week"), w["hits"]).otherwise(0.0)).alias("last_week_hits"))
+    n = F.col("weeks_used").cast("double")
+    slope = F.when(n > 1, (F.col("hits_by_week") - F.col("hits") * (n - 1) / 2) * 12 / (n * (n * n - 1))).otherwise(0.0)
+    return sums.select(
         "district",
         F.date_add("last_week", 7).alias("forecast_week"),
-        F.greatest(trend, F.lit(0.0)).alias("forecast_hits"),
+        F.greatest(F.col("hits") / n + slope * (n + 1) / 2, F.lit(0.0)).alias("forecast_hits"),
         "weeks_used", "last_week_hits",
-        F.coalesce("slope", F.lit(0.0)).alias("slope"),
+        slope.alias("slope"),
     )
