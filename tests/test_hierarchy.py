@@ -6,6 +6,7 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from estatekit.operators import hierarchy as H
 from estatekit.operators import quality as Q
@@ -159,3 +160,14 @@ def test_fixpoint_stops_when_stable(spark):
     two_names = [("E1", "B1", "H1", "Alpha", "s1", "D1", "T1"), ("E1", "B1", "H1", "Alpha ", "s1", "D1", "T1")]
     grown = H.repair_until_stable(H.stage_snapshot(_raw(spark, two_names)), max_rounds=3).collect()
     assert len(grown) == 2 * 2 ** 3 and {r["rounds"] for r in grown} == {3}
+
+
+def test_copies_of_few_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(H, "COPIES_PER_BLOCK", 10)
+    monkeypatch.setattr(H, "COPIES_PER_TASK", 32)
+    names = [("E1", "B1", "H1", name, "s1", "D1", "T1") for name in ("Alpha", "Alpha ", "Beta", None)]
+    grown = H.repair_until_stable(H.stage_snapshot(_raw(spark, names)), max_rounds=3)
+    assert sorted(grown.groupBy("hma").count().collect(), key=lambda r: r["hma"] or "") == [
+        (None, 64), ("Alpha", 64), ("Alpha ", 64), ("Beta", 64)]
+    sizes = [r["count"] for r in grown.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 64
