@@ -69,7 +69,9 @@ class StreamingEncoder:
     """Encodes with a word-level BPE file of the tokenizers library, which drops white space.
 
     The library merges the symbols of a window; the windows, and which of their tokens
-    are final, are settled here.
+    are final, are settled here. Texts of usual characters are also normalized and cut
+    here, if the file has the known rules for that. Words with different punctuation
+    around them then share one encoding.
     """
 
     WINDOW = 4096
@@ -79,6 +81,10 @@ class StreamingEncoder:
     # White space, without the separators that only Python counts as such.
     SPACE = re.compile(r"[^\S\x1c-\x1f]+")
     SEPARATORS = re.compile(r"[\x1c-\x1f]")
+    # Latin letters and common punctuation: composed already, and lower-cased one by one within the same range.
+    UNUSUAL = re.compile("[^\0-\u012f\u0131-\u017f\u2010-\u2027]")
+    NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+    CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -93,6 +99,19 @@ class StreamingEncoder:
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
         self.words = WordCache(self.whole_word, self.WORDS_KEPT)
+        as_byte = common.byte_characters()
+        self.byte_symbols = "".join(sorted(as_byte, key=as_byte.get))
+        self.known_rules = (
+            [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])] == self.NORMALIZERS
+            and [p.get("pattern", {}).get("Regex") for p in (settings["pre_tokenizer"] or {}).get("pretokenizers", [])] == [self.CUT, None])
+        usual = [chr(i) for i in range(0x180)]
+        self.cut = re.compile(self.CUT.replace(r"\p{L}", "".join(filter(str.isalpha, usual)))
+                              .replace(r"\p{N}", "".join(filter(str.isnumeric, usual))).replace(r"\s", r"\t-\r \x85\xa0"))
+
+    def usual(self, text: str) -> bool:
+        """Whether ``cut`` finds the words of the lower-cased text as the library does."""
+        return (self.known_rules and (text.isascii() or not self.UNUSUAL.search(text))
+                and not any(token in text for token in self.special))
 
     def symbols(self, word: str) -> Iterator[int]:
         """Ids of a word of byte symbols, of which never more than a window is merged at once."""
@@ -110,6 +129,10 @@ class StreamingEncoder:
 
     def run(self, text: str) -> Iterator[int]:
         """Ids of a text without white space."""
+        if self.usual(text):
+            for word in self.cut.findall(text.lower()):
+                yield from self.symbols(word.encode().decode("latin-1").translate(self.byte_symbols))
+            return
         for part in self.specials.split(text):
             if part in self.special:
                 yield self.special[part]
@@ -129,8 +152,11 @@ class StreamingEncoder:
                 space = self.SPACE.search(text, end)
                 end = space.end() if space else len(text)
             block = text[start:end]
-            runs = self.SPACE.split(block) if self.SEPARATORS.search(block) else block.split()
-            if len(block) > self.BLOCK + self.LONGEST_KEPT or max(map(len, runs), default=0) > self.LONGEST_KEPT:
+            if self.usual(block):
+                runs = self.cut.findall(block.lower())
+            else:
+                runs = self.SPACE.split(block) if self.SEPARATORS.search(block) else block.split()
+            if max(map(len, runs), default=0) > self.LONGEST_KEPT:
                 yield from (self.words[run] if len(run) <= self.LONGEST_KEPT else self.whole_word(run) for run in runs)
             else:
                 yield b"".join(map(self.words.__getitem__, runs))

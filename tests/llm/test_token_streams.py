@@ -59,6 +59,24 @@ def test_short_windows_give_the_same_tokens():
         assert array("I", encoder.whole_word(word)).tolist() == encoder.tokenizer.encode(word, add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_usual_texts_are_cut_as_the_library_does():
+    encoder, rng = transducer.StreamingEncoder(common.tokenizer_path("word_bpe_49k.json")), random.Random(3)
+    usual = [c for c in map(chr, [*range(0x180), *range(0x2010, 0x2028)]) if encoder.usual(c)]
+    assert len(usual) == 0x180 - 1 + 24
+    texts = [f"a{c}1{c}{c} {c}b" for c in usual] + ["".join(rng.choices([*usual, *"sStTreRElLdDmM", *"' " * 9], k=60)) for _ in range(3000)]
+    for text in texts:
+        ids = array("I", b"".join(encoder.encode(text))).tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@needs_tokenizer
+def test_words_share_an_encoding_whatever_stands_around_them():
+    encoder = transducer.StreamingEncoder(common.tokenizer_path("word_bpe_49k.json"))
+    b"".join(encoder.encode('Garden garden, "garden" (garden) garden. GARDEN; garden'))
+    assert sum("garden" in word.lower() for word in encoder.words) == 1
+
+
 def test_lookahead_of_a_chain_of_merges():
     # "ab" forms unless "bc" does, which forms unless "cd" does.
     assert transducer.sufficient_lookahead([("c", "d"), ("b", "c"), ("a", "b")]) == 3
