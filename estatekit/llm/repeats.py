@@ -7,11 +7,16 @@ around the other anchors are dealt to shards, one copy of each. In a shard, a su
 array by induced sorting and its permuted common prefixes show which strings start
 twice. An anchor with too many different stretches for one shard has its strings
 counted by hash instead.
+
+Passages of many short words can repeat without reaching that length. They stay in
+the text, but their documents are marked. They are placed in the same way, by an anchor
+of ANCHOR_WORDS words, and compared by hash.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from typing import Iterator
 
 import numpy as np
@@ -22,24 +27,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.llm import common
-from estatekit.llm.shingles import _BYTE, _STEP, mixed
+from estatekit.llm.shingles import _BYTE, _STEP, located_words, mixed
 from estatekit.llm.suffix_array import common_prefixes, suffix_array
 
 REPEAT_BYTES = 400
 ANCHOR_BYTES = 150
+PASSAGE_WORDS = 51
+ANCHOR_WORDS = 12
 SHARD_BYTES = 3 << 20
 FREQUENT = 1000
 # Texts are hashed in pieces of this size, which bounds memory for very long ones.
 PIECE_BYTES = 1 << 21
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
+_STRETCH = "doc_id long, anchor long, start long, end long, content long, by_words boolean"
 
 
-def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` bytes, from differences of one running sum."""
-    n = len(data)
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` values, from differences of one running sum."""
+    n = len(values)
     powers = np.cumprod(np.full(n, _STEP))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * powers, out=sums[1:])
+    np.cumsum(values * powers, out=sums[1:])
     back = np.cumprod(np.full(n - size + 1, _INVERSE))
     return mixed((sums[size:] - sums[:-size]) * back)
 
@@ -64,7 +73,7 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     """
     for begin in range(0, max(0, len(data) - length + 1), PIECE_BYTES):
         piece = data[begin:begin + PIECE_BYTES + length - 1]
-        hashes = run_hashes(np.frombuffer(piece, np.uint8), ANCHOR_BYTES)
+        hashes = run_hashes(_BYTE[np.frombuffer(piece, np.uint8)], ANCHOR_BYTES)
         anchor = smallest_in_windows(hashes, length - ANCHOR_BYTES + 1)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(anchor)) - 1
@@ -72,31 +81,79 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
             yield h, begin + a, begin + b, xxhash.xxh3_64_intdigest(piece[a:b]) - (1 << 63)
 
 
-def locate(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, anchor, start, end, content`` of every stretch of every text."""
+def passage_words(texts: list[bytes], words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(number of the text, word hash, start, end) of the words of all texts, in overlapping parts.
+
+    Every run of ``words`` words is whole in one part.
+    """
+    data, found, begin = b"\n".join(texts), [], 0
+    while begin < len(data):
+        gap = _GAP.search(data, begin + PIECE_BYTES)
+        end = gap.start() if gap else len(data)
+        hashes, starts, ends = located_words(data[begin:end])
+        found.append((hashes, starts + begin, ends + begin))
+        begin = end
+    if found:
+        hashes, starts, ends = map(np.concatenate, zip(*found))
+        offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        text = np.searchsorted(offsets, starts, "right") - 1
+        columns = text, hashes, starts - offsets[text], ends - offsets[text]
+        for at in range(0, len(hashes) - words + 1, PIECE_BYTES):
+            yield tuple(c[at:at + PIECE_BYTES + words - 1] for c in columns)
+
+
+def passages(texts: list[bytes], words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Like ``stretches`` for runs of ``words`` words, as arrays that begin with the number of the text."""
+    for text, hashes, starts, ends in passage_words(texts, words):
+        runs, short = run_hashes(hashes, words), run_hashes(hashes, ANCHOR_WORDS)
+        within = np.flatnonzero(text[:len(runs)] == text[words - 1:])
+        anchor = smallest_in_windows(short, words - ANCHOR_WORDS + 1)[within]
+        first = np.flatnonzero(np.diff(anchor, prepend=-1))
+        a, b = within[first], within[np.append(first[1:], len(within))[:len(first)] - 1]
+        # The first and the last run overlap, so together they hold the whole stretch.
+        content = mixed(runs[a] * _STEP + runs[b] + (b - a).astype(np.uint64))
+        yield text[a], short[anchor[first]].view(np.int64), starts[a], ends[b + words - 1], content.view(np.int64)
+
+
+def locate(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """Every stretch of every text, of strings of ``length`` bytes and, ``by_words``, of runs of ``words`` words."""
+    names = ["doc_id", "anchor", "start", "end", "content", "by_words"]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 ids, texts = (batch.column(k).slice(i, 500).to_pylist() for k in (0, 1))
-                rows = [(d, *s) for d, t in zip(ids, texts) for s in stretches(t.encode("utf-8", "surrogatepass"), length)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
-                                                 names=["doc_id", "anchor", "start", "end", "content"])
+                texts = [t.encode("utf-8", "surrogatepass") for t in texts]
+                rows = [(d, *s) for d, t in zip(ids, texts) for s in stretches(t, length)]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)),
+                                                  pa.array(np.zeros(len(rows), bool))], names=names)
+                for text, *columns in passages(texts, words):
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (np.array(ids, np.int64)[text], *columns)),
+                                                      pa.array(np.ones(len(text), bool))], names=names)
 
-    return docs.mapInArrow(find, "doc_id long, anchor long, start long, end long, content long")
+    return docs.mapInArrow(find, _STRETCH)
 
 
 def cut(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``anchor, content, bytes``: the text of one copy of each wanted stretch."""
+    """``wanted`` stretches without their places, and with ``bytes``: their text."""
+    kept = wanted.drop("doc_id", "start", "end")
+
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, parts in zip(batch.column("text"), batch.column("parts")):
-                data, parts = text.as_py().encode("utf-8", "surrogatepass"), parts.as_py()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["anchor"] for p in parts], pa.int64()), pa.array([p["content"] for p in parts], pa.int64()),
-                     pa.array([data[p["start"]:p["end"]] for p in parts], pa.binary())], names=["anchor", "content", "bytes"])
-
-    parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "start", "end")).alias("parts"))
-    return docs.join(parts, "doc_id").select("text", "parts").mapInArrow(slices, "anchor long, content long, bytes binary")
+            parts, found = batch.column("parts"), []
+            starts, ends = (parts.flatten().field(c).to_pylist() for c in ("start", "end"))
+            at = 0
+            for text, n in zip(batch.column("text"), parts.value_lengths().to_pylist()):
+                data = text.as_py().encode("utf-8", "surrogatepass")
+                found += [data[a:b] for a, b in zip(starts[at:at + n], ends[at:at + n])]
+                at += n
+            yield pa.RecordBatch.from_arrays([*(parts.flatten().field(c) for c in names), pa.array(found, pa.binary())],
+                                             names=[*names, "bytes"])
+
+    names = kept.columns
+    parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", *names)).alias("parts"))
+    return docs.join(parts, "doc_id").select("text", "parts").mapInArrow(
+        slices, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema), "bytes binary"]))
 
 
 def with_totals(rows: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
@@ -129,6 +186,28 @@ def repeated_strings(pieces: DataFrame, length: int) -> DataFrame:
     return with_totals(strings, often, ["string"]).select("anchor", "content", "from", (F.col("from") + length).alias("to"))
 
 
+def shared_passages(pieces: DataFrame, words: int) -> DataFrame:
+    """``anchor, content`` of the pieces with a run of ``words`` words that another document has too.
+
+    ``first_doc`` and ``last_doc`` are the smallest and the largest id of the documents with the piece.
+    """
+    names = ["passage", "anchor", "content", "first_doc", "last_doc"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_numpy() for c in names[1:]]
+            for piece, hashes, *_ in passage_words(batch.column("bytes").to_pylist(), words):
+                runs = run_hashes(hashes, words).view(np.int64)
+                within = np.flatnonzero(piece[:len(runs)] == piece[words - 1:])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs[within]), *(pa.array(c[piece[within]]) for c in columns)], names=names)
+
+    runs = common.stored(pieces.mapInArrow(split, ", ".join(f"{c} long" for c in names)), "passages")
+    owners = runs.groupBy("passage").agg(F.count("*").alias("n"), F.min("first_doc").alias("a"), F.max("last_doc").alias("b"))
+    shared = common.stored(owners.where("a < b").select("passage", "n"), "shared-passages")
+    return with_totals(runs.select("passage", "anchor", "content"), shared, ["passage"]).select("anchor", "content").distinct()
+
+
 def repeated_runs(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each piece, the byte ranges covered by strings of ``length`` that start twice or more in the pieces."""
     text = np.zeros(sum(map(len, pieces)) + len(pieces) + 1, np.int16)
@@ -160,69 +239,83 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """``doc_id, text, runs`` for every row with a ``doc_id``: byte ranges covered by strings that also start elsewhere.
+def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, words: int = PASSAGE_WORDS) -> DataFrame:
+    """``doc_id, text, runs, shares_passage`` for every row with a ``doc_id``.
 
-    A string of ``length`` bytes counts as repeated if it starts at any other
-    place, in the same text or another. Null texts count as empty; texts shorter
-    than ``length`` bytes have no repeats. ``doc_id`` must be unique.
+    ``runs`` are the byte ranges covered by strings of ``length`` bytes that start at
+    any other place, in the same text or another. ``shares_passage`` tells whether
+    another document has the same ``words`` words in a row, whatever the white space
+    between them and the case of A-Z. Null texts count as empty; texts shorter than
+    ``length`` bytes have no repeats. ``doc_id`` must be unique.
     """
     docs = common.texts_of(docs).where("doc_id is not null")
-    located = common.stored(locate(docs, length), "stretches")
+    located = common.stored(locate(docs, length, words), "stretches")
     # Copies of a stretch are merged before anything else, so a passage of many documents is one row from here on.
     kinds = common.stored(located.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("one"))
-        .select("anchor", "content", "copies", "one.*"), "stretch-kinds")
-    size = F.sum(F.col("end") - F.col("start"))
-    anchors = common.stored(kinds.groupBy("anchor").agg(F.count("*").alias("n"), size.alias("size")).where("n > 1"), "anchors")
-    # A stretch that occurs twice is repeated throughout. Different ones with the same anchor are compared.
-    mixed = common.stored(with_totals(kinds, anchors, ["anchor"]).drop("n"), "mixed-stretches")
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+        *(F.first(c).alias(c) for c in ("doc_id", "start", "end", "by_words")))
+        .withColumn("whole", F.when(F.col("by_words"), F.col("first_doc") < F.col("last_doc")).otherwise(F.col("copies") > 1)),
+        "stretch-kinds")
+    # A stretch that occurs twice is repeated throughout. Others are compared with all that have the same anchor.
+    anchors = common.stored(kinds.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.sum(F.col("end") - F.col("start")).alias("size"), F.max("by_words").alias("by_words"),
+        F.min("whole").alias("settled")).where("n > 1 and not settled").drop("settled"), "anchors")
     crowded = F.col("size") > SHARD_BYTES
-    total = anchors.where(~crowded).agg(F.sum("size")).first()[0] or 0
+    total = anchors.where(~crowded & ~F.col("by_words")).agg(F.sum("size")).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_BYTES))
+    different = with_totals(kinds.drop("copies", "whole", "by_words"), anchors, ["anchor"]).drop("n")
+    pieces = common.stored(cut(docs, common.stored(different, "mixed-stretches")), "pieces")
+    strings = pieces.where("not by_words").select("anchor", "content", "size", "bytes")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         runs = repeated_runs(rows["bytes"].to_list(), length)
         out = [(a, c, x, y) for a, c, found in zip(rows["anchor"], rows["content"], runs) for x, y in found]
         return pd.DataFrame(out, columns=["anchor", "content", "from", "to"]).astype("int64")
 
-    compared = (cut(docs, mixed.where(~crowded)).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    compared = (strings.where(~crowded).drop("size").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
                 .applyInPandas(compare, "anchor long, content long, from long, to long"))
-    if not anchors.where(crowded).isEmpty():
-        compared = compared.unionByName(repeated_strings(cut(docs, mixed.where(crowded)), length))
-    whole = kinds.where("copies > 1").select("anchor", "content", F.lit(0).cast("long").alias("from"),
-                                             (F.col("end") - F.col("start")).alias("to"))
-    ranges = (compared.unionByName(whole).groupBy("anchor", "content")
-              .agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
-              .join(kinds.select("anchor", "content", F.col("copies").alias("n")), ["anchor", "content"]))
-    found = with_totals(located, common.stored(ranges, "repeated-ranges"), ["anchor", "content"])
+    if not anchors.where(crowded & ~F.col("by_words")).isEmpty():
+        compared = compared.unionByName(repeated_strings(strings.where(crowded).drop("size"), length))
+    whole = kinds.where("whole and not by_words").select(
+        "anchor", "content", F.lit(0).cast("long").alias("from"), (F.col("end") - F.col("start")).alias("to"))
+    copies, keys = kinds.select("anchor", "content", F.col("copies").alias("n")), ["anchor", "content"]
+    ranges = compared.unionByName(whole).groupBy(keys).agg(F.collect_list(F.struct("from", "to")).alias("ranges")).join(copies, keys)
+    found = with_totals(located.where("not by_words").drop("by_words"), common.stored(ranges, "repeated-ranges"), keys)
     runs = (found.select("doc_id", "start", F.explode("ranges").alias("r")).groupBy("doc_id").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to"))).alias("runs")))
-    return docs.join(runs, "doc_id", "left")
+
+    shared = shared_passages(pieces.where("by_words"), words).join(copies, keys).unionByName(
+        kinds.where("whole and by_words").select(*keys, F.col("copies").alias("n"))).distinct()
+    sharing = with_totals(located.where("by_words").select("doc_id", *keys), common.stored(shared, "shared-stretches"), keys)
+    marks = runs.join(sharing.select("doc_id", F.lit(True).alias("shares_passage")).distinct(), "doc_id", "full")
+    return docs.join(marks, "doc_id", "left").withColumn("shares_passage", F.coalesce("shares_passage", F.lit(False)))
 
 
 def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """``doc_id, kept, n_bytes, n_removed, n_spans``: every text as bytes without its repeated strings."""
+    """``doc_id, kept, n_bytes, n_removed, n_spans, shares_passage``: every text as bytes without its repeated strings."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, runs, shares in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode("utf-8", "surrogatepass")
                 spans = merged([(r["from"], r["to"]) for r in runs or []])
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc_id, kept, len(data), len(data) - len(kept), len(spans)))
+                rows.append((doc_id, kept, len(data), len(data) - len(kept), len(spans), shares))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5,
-                                                (pa.int64(), pa.binary(), *[pa.int64()] * 3))],
-                names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6,
+                                                (pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.bool_()))],
+                names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "shares_passage"])
 
-    return find_repeats(docs, length).select("doc_id", "text", "runs").mapInArrow(
-        remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return find_repeats(docs, length).select("doc_id", "text", "runs", "shares_passage").mapInArrow(
+        remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, shares_passage boolean")
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing every repeated string of 400 bytes takes from each document, and a digest of the rest."""
+    """What removing every repeated string of 400 bytes takes from each document, and a digest of the rest.
+
+    Also tells which documents share a passage of over 50 words, even if it is too short to be removed.
+    """
     return without_repeats(common.documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
-        (F.col("n_removed") > 0).alias("has_repeats"))
+        (F.col("n_removed") > 0).alias("has_repeats"), "shares_passage")

@@ -19,18 +19,27 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word, with A-Z lower-cased; words are runs without white space."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_LOWER), np.uint8)
+def located_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of UTF-8 text, with A-Z lower-cased, and where it starts and ends.
+
+    Words are runs without white space.
+    """
+    data = np.frombuffer(data.translate(_LOWER), np.uint8)
     at = np.flatnonzero(~_SPACE[data])
     if not len(at):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), at, at
     first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-    place = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
+    after = np.append(first[1:], len(at))
+    place = np.arange(len(at)) - np.repeat(first, after - first)
     longest = int(place.max()) + 1
     if longest > len(_POWERS[0]):
         _POWERS[0] = np.cumprod(np.full(2 * longest, _STEP))
-    return mixed(np.add.reduceat(_BYTE[data[at]] * _POWERS[0][place], first))
+    return mixed(np.add.reduceat(_BYTE[data[at]] * _POWERS[0][place], first)), at[first], at[after - 1] + 1
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, with A-Z lower-cased; words are runs without white space."""
+    return located_words(text.encode("utf-8", "surrogatepass"))[0]
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:

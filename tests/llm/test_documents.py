@@ -75,6 +75,31 @@ def test_crowded_and_frequent_anchors_change_nothing(docs, monkeypatch, setting,
     assert sorted(map(tuple, repeats.without_repeats(docs).collect())) == whole
 
 
+@pytest.mark.parametrize("setting, value", [("FREQUENT", 1000), ("FREQUENT", 2), ("PIECE_BYTES", 1200)])
+def test_shared_passages_too_short_to_remove(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(repeats, setting, value)
+    passage, other, third = (made_up(60, n).split(" ") for n in (21, 22, 23))
+    own = lambda n: made_up(70, 100 + n)
+    texts = [f"{own(0)} {' '.join(passage[:51])} {own(1)}", f"{own(2)} {' '.join(passage[:51])}",
+             "\n ".join(passage[:51]).upper() + " " + own(3),
+             f"{own(4)} {' '.join(other[:50])} {own(5)}", f"{own(6)} {' '.join(other[:50])} {own(7)}",
+             f"{' '.join(third)} {own(8)} {' '.join(third)}", own(9), " ".join(passage[:30]), "", None, "word " * 50, "word " * 50]
+    assert len(" ".join(passage[:51])) < repeats.REPEAT_BYTES
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.shares_passage, r.n_removed) for r in repeats.without_repeats(docs).collect()}
+    assert got == {i: (i < 3, 0) for i in range(len(texts))}
+
+
+def test_shared_passages_match_brute_force(docs, texts):
+    owners: dict[tuple, set[int]] = {}
+    for i, t in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
+        for k in range(len(words) - 50):
+            owners.setdefault(tuple(words[k:k + 51]), set()).add(i)
+    expected = {i for o in owners.values() if len(o) > 1 for i in o}
+    assert expected and {r.doc_id for r in repeats.without_repeats(docs).where("shares_passage").collect()} == expected
+
+
 def test_suffix_array_and_common_prefixes():
     rng = random.Random(3)
     for _ in range(300):
