@@ -279,7 +279,8 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, words: int = PASSA
     whole = kinds.where("whole and not by_words").select(
         "anchor", "content", F.lit(0).cast("long").alias("from"), (F.col("end") - F.col("start")).alias("to"))
     copies, keys = kinds.select("anchor", "content", F.col("copies").alias("n")), ["anchor", "content"]
-    ranges = compared.unionByName(whole).groupBy(keys).agg(F.collect_list(F.struct("from", "to")).alias("ranges")).join(copies, keys)
+    ranges = (compared.unionByName(whole).groupBy(keys).agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+              .join(copies, keys))
     found = with_totals(located.where("not by_words").drop("by_words"), common.stored(ranges, "repeated-ranges"), keys)
     runs = (found.select("doc_id", "start", F.explode("ranges").alias("r")).groupBy("doc_id").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to"))).alias("runs")))
