@@ -4,7 +4,7 @@ Equal strings must meet in one task. Each string of ``length`` bytes is placed b
 its anchor: the run of ANCHOR_BYTES inside it with the smallest hash. Equal strings
 have equal anchors, so strings whose anchor occurs once are unique. The stretches
 around the other anchors are dealt to shards, one copy of each. In a shard, a suffix
-array by induced sorting and its permuted common prefixes show which strings start
+array and its permuted common prefixes show which strings start
 twice. An anchor with too many different stretches for one shard has its strings
 counted by hash instead.
 
@@ -55,30 +55,37 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     """Position of the leftmost smallest value in every window of ``width`` values."""
-    n = len(values) - width + 1
-    blocks = -(-len(values) // width)
+    low = np.uint64((1 << 22) - 1)
     # The low bits carry the position, so equal values prefer the left one.
-    keyed = np.full(blocks * width, np.iinfo(np.uint64).max, np.uint64)
-    keyed[:len(values)] = (values & ~np.uint64((1 << 22) - 1)) | np.arange(len(values), dtype=np.uint64)
-    grid = keyed.reshape(blocks, width)
-    left = np.minimum.accumulate(grid, axis=1).ravel()
-    right = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    return (np.minimum(right[:n], left[width - 1:width - 1 + n]) & np.uint64((1 << 22) - 1)).astype(np.int64)
+    smallest, size = (values & ~low) | np.arange(len(values), dtype=np.uint64), 1
+    while size < width:
+        step = min(size, width - size)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        size += step
+    return (smallest & low).astype(np.int64)
 
 
-def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """(anchor hash, start, end, hash of the content) of stretches that cover all strings.
+def stretches(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(number of the text, anchor hash, start, end, hash of the content) of stretches that cover all strings.
 
     A stretch holds the consecutive strings that share an anchor.
     """
-    for begin in range(0, max(0, len(data) - length + 1), PIECE_BYTES):
+    data, offsets = b"\n".join(texts), np.cumsum([0, *(len(t) + 1 for t in texts)])
+    for begin in range(0, len(data) - length + 1, PIECE_BYTES):
         piece = data[begin:begin + PIECE_BYTES + length - 1]
         hashes = run_hashes(_BYTE[np.frombuffer(piece, np.uint8)], ANCHOR_BYTES)
         anchor = smallest_in_windows(hashes, length - ANCHOR_BYTES + 1)
-        first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        last = np.append(first[1:], len(anchor)) - 1
-        for h, a, b in zip(hashes[anchor[first]].view(np.int64).tolist(), first.tolist(), (last + length).tolist()):
-            yield h, begin + a, begin + b, xxhash.xxh3_64_intdigest(piece[a:b]) - (1 << 63)
+        # Strings that reach into the next text are left out.
+        inside = np.ones(len(anchor) + 1, bool)
+        for end in (offsets[1:] - begin).tolist():
+            inside[max(0, end - length):max(0, end)] = False
+        within = np.flatnonzero(inside[:-1])
+        first = np.flatnonzero(np.diff(anchor[within], prepend=-1))
+        a, b = within[first], within[np.append(first[1:], len(within))[:len(first)] - 1] + length
+        content = np.fromiter((xxhash.xxh3_64_intdigest(piece[x:y]) for x, y in zip(a.tolist(), b.tolist())), np.uint64, len(a))
+        text = np.searchsorted(offsets, a + begin, "right") - 1
+        start = begin - offsets[text]
+        yield text, hashes[anchor[a]].view(np.int64), a + start, b + start, content.view(np.int64)
 
 
 def passage_words(texts: list[bytes], words: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -121,15 +128,13 @@ def locate(docs: DataFrame, length: int, words: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                ids, texts = (batch.column(k).slice(i, 500).to_pylist() for k in (0, 1))
-                texts = [t.encode("utf-8", "surrogatepass") for t in texts]
-                rows = [(d, *s) for d, t in zip(ids, texts) for s in stretches(t, length)]
-                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)),
-                                                  pa.array(np.zeros(len(rows), bool))], names=names)
-                for text, *columns in passages(texts, words):
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, (np.array(ids, np.int64)[text], *columns)),
-                                                      pa.array(np.ones(len(text), bool))], names=names)
+            for i in range(0, batch.num_rows, 100):
+                ids, texts = (batch.column(k).slice(i, 100).to_pylist() for k in (0, 1))
+                ids, texts = np.array(ids, np.int64), [t.encode("utf-8", "surrogatepass") for t in texts]
+                for by_words, found in ((False, stretches(texts, length)), (True, passages(texts, words))):
+                    for text, *columns in found:
+                        yield pa.RecordBatch.from_arrays(
+                            [*map(pa.array, (ids[text], *columns, np.full(len(text), by_words)))], names=names)
 
     return docs.mapInArrow(find, _STRETCH)
 
@@ -208,24 +213,25 @@ def shared_passages(pieces: DataFrame, words: int) -> DataFrame:
     return with_totals(runs.select("passage", "anchor", "content"), shared, ["passage"]).select("anchor", "content").distinct()
 
 
-def repeated_runs(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
-    """For each piece, the byte ranges covered by strings of ``length`` that start twice or more in the pieces."""
-    text = np.zeros(sum(map(len, pieces)) + len(pieces) + 1, np.int16)
+def repeated_runs(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(number of the piece, from, to) of the byte ranges covered by strings of ``length`` that start twice or more."""
     # Byte 255 never occurs in UTF-8 text, so it ends each piece; 0 ends the whole.
-    text[:-1] = np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8).astype(np.int16) + 1
-    order = suffix_array(text)
-    previous, shared = common_prefixes(text, order)
+    text = np.append(np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8).astype(np.int16) + 1, np.int16(0))
+    previous, shared = common_prefixes(text, suffix_array(text))
     twice = np.zeros(len(text), bool)
     long_ = np.flatnonzero(shared >= length)
     twice[long_] = twice[previous[long_]] = True
-    runs, at = [], 0
-    for piece in pieces:
-        starts = np.flatnonzero(twice[at:at + len(piece) - length + 1])
-        ends = np.flatnonzero(np.diff(starts, append=1 << 60) > length)
-        begins = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)
-        runs.append([(int(starts[a]), int(starts[b]) + length) for a, b in zip(begins, ends)] if len(starts) else [])
-        at += len(piece) + 1
-    return runs
+    offsets = np.cumsum([0, *(len(p) + 1 for p in pieces)])
+    starts = np.flatnonzero(twice)
+    piece = np.searchsorted(offsets, starts, "right") - 1
+    # Equal texts can go on beyond the end of a piece.
+    whole = starts + length < offsets[piece + 1]
+    starts, piece = starts[whole], piece[whole]
+    new = (np.diff(starts, prepend=-length - 1) > length) | (np.diff(piece, prepend=-1) > 0)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(starts))[:len(first)] - 1
+    piece = piece[first]
+    return piece, starts[first] - offsets[piece], starts[last] - offsets[piece] + length
 
 
 def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -268,9 +274,9 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, words: int = PASSA
     strings = pieces.where("not by_words").select("anchor", "content", "size", "bytes")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        runs = repeated_runs(rows["bytes"].to_list(), length)
-        out = [(a, c, x, y) for a, c, found in zip(rows["anchor"], rows["content"], runs) for x, y in found]
-        return pd.DataFrame(out, columns=["anchor", "content", "from", "to"]).astype("int64")
+        piece, start, end = repeated_runs(rows["bytes"].to_list(), length)
+        return pd.DataFrame({"anchor": rows["anchor"].to_numpy()[piece], "content": rows["content"].to_numpy()[piece],
+                             "from": start, "to": end})
 
     compared = (strings.where(~crowded).drop("size").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
                 .applyInPandas(compare, "anchor long, content long, from long, to long"))

@@ -1,151 +1,44 @@
-"""Suffix arrays by induced sorting, and permuted common prefixes."""
+"""Suffix arrays by prefix doubling, and permuted common prefixes."""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def suffix_types(text: np.ndarray) -> np.ndarray:
-    """True where the suffix is smaller than the next one; ``text`` ends in a unique smallest symbol."""
-    n = len(text)
-    step = np.sign(np.diff(text.astype(np.int64)))
-    # Within a run of equal symbols the type follows from the first symbol after the run.
-    after = np.where(step != 0, np.arange(n - 1), n)
-    after = np.minimum.accumulate(after[::-1])[::-1]
-    smaller = np.ones(n, bool)
-    smaller[:-1] = step[np.minimum(after, n - 2)] > 0
-    return smaller
-
-
-def leftmost_smaller(smaller: np.ndarray) -> np.ndarray:
-    """Positions of smaller suffixes that follow a larger one."""
-    return np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-
-
-class _Boxes:
-    """Positions waiting to be placed, by their first symbol, in the order they were put in."""
-
-    def __init__(self, text: np.ndarray, symbols: int):
-        self.text, self.boxes = text, [[] for _ in range(symbols)]
-
-    def put(self, positions: np.ndarray) -> None:
-        if len(positions):
-            first = self.text[positions]
-            order = np.argsort(first, kind="stable")
-            bounds = np.flatnonzero(np.diff(first[order])) + 1
-            for part in np.split(positions[order], bounds):
-                self.boxes[self.text[part[0]]].append(part)
-
-    def take(self, symbol: int) -> np.ndarray:
-        found, self.boxes[symbol] = self.boxes[symbol], []
-        return np.concatenate(found) if found else np.zeros(0, np.int32)
-
-
-def induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Order all suffixes of a byte text from the order of the leftmost-smaller ones.
-
-    One symbol's suffixes are placed at once: those already there put the
-    suffixes before them into later symbols' boxes, or behind themselves.
-    """
-    symbols = int(text.max()) + 1
-    given, boxes, larger = _Boxes(text, symbols), _Boxes(text, symbols), []
-    given.put(starts)
-
-    def spread(now: np.ndarray, symbol: int, kind: bool) -> list[np.ndarray]:
-        placed = []
-        while len(now):
-            placed.append(now)
-            before = now[now > 0] - 1
-            before = before[smaller[before] == kind]
-            same = text[before] == symbol
-            boxes.put(before[~same])
-            now = before[same]
-        return placed
-
-    for symbol in range(symbols):
-        larger.append(spread(boxes.take(symbol), symbol, False))
-        boxes.put(given.take(symbol) - 1 if symbol else np.array([len(text) - 2], np.int32))
-    parts = []
-    for symbol in range(symbols - 1, 0, -1):
-        parts += [p[::1] for p in spread(boxes.take(symbol), symbol, True)]
-        for part in reversed(larger[symbol]):
-            parts.append(part[::-1])
-            before = part[::-1][part[::-1] > 0] - 1
-            boxes.put(before[smaller[before]])
-    parts.append(np.array([len(text) - 1], np.int32))
-    return np.concatenate(parts)[::-1]
-
-
-def induce_names(text: list[int], smaller: list[bool], starts: list[int], sizes: np.ndarray) -> list[int]:
-    """``induce`` for a text of many different symbols, one suffix at a time."""
-    ends = np.cumsum(sizes)
-    order, at = [-1] * len(text), (ends - 1).tolist()
-    for i in reversed(starts):
-        c = text[i]
-        order[at[c]] = i
-        at[c] -= 1
-    at = (ends - sizes).tolist()
-    for i in order:
-        if i > 0 and not smaller[i - 1]:
-            c = text[i - 1]
-            order[at[c]] = i - 1
-            at[c] += 1
-    at = (ends - 1).tolist()
-    for k in range(len(order) - 1, -1, -1):
-        i = order[k]
-        if i > 0 and smaller[i - 1]:
-            c = text[i - 1]
-            order[at[c]] = i - 1
-            at[c] -= 1
-    return order
-
-
-def names_of(text: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Rank of each leftmost-smaller substring, equal ones sharing a rank; ``order`` has them sorted."""
-    length = np.zeros(len(text), np.int64)
-    length[starts] = np.diff(starts, append=len(text) - 1) + 1
-    a, b = order[:-1], order[1:]
-    differ = length[a] != length[b]
-    open_, offset = np.flatnonzero(~differ), 0
-    while len(open_):
-        same = text[a[open_] + offset] == text[b[open_] + offset]
-        differ[open_[~same]] = True
-        offset += 1
-        open_ = open_[same]
-        open_ = open_[length[a[open_]] > offset]
-    rank = np.zeros(len(text), np.int64)
-    rank[order] = np.concatenate([[0], np.cumsum(differ)])
-    return rank[starts]
-
-
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in order. ``text`` must end in a unique smallest symbol, 0.
 
-    The leftmost-smaller substrings are sorted by one induction and named. The
-    text of their names is sorted recursively, and its order induces the rest.
+    Suffixes are ranked by their first ``depth`` symbols. As many ranks as fit into one
+    integer, each ``depth`` further on, rank them by several times as many. Only suffixes
+    that still share their rank are sorted again.
     """
-    if len(text) < 3:
-        return np.arange(len(text), dtype=np.int32)[::-1]
-    smaller = suffix_types(text)
-    starts = leftmost_smaller(smaller).astype(np.int32)
-    symbols = int(text.max()) + 1
-    if symbols <= 257:
-        all_suffixes = lambda given: induce(text, smaller, given)
-    else:
-        listed, types, sizes = text.tolist(), smaller.tolist(), np.bincount(text, minlength=symbols)
-        all_suffixes = lambda given: np.array(induce_names(listed, types, _by_symbol(text, given), sizes), np.int32)
-    is_start = np.zeros(len(text), bool)
-    is_start[starts] = True
-    order = all_suffixes(starts)
-    order = order[is_start[order]]
-    names = names_of(text, starts, order)
-    if names.max() + 1 < len(starts):
-        order = starts[suffix_array(names)]
-    return all_suffixes(order)
-
-
-def _by_symbol(text: np.ndarray, positions: np.ndarray) -> list[int]:
-    return positions[np.argsort(text[positions], kind="stable")].tolist()
+    n, depth = len(text), 1
+    rank = (np.cumsum(np.bincount(text) > 0) - 1)[text]
+    order, first, shared = np.arange(n), np.ones(n, bool), np.arange(n)
+    while len(shared):
+        bits, place = max(1, int(rank.max()).bit_length()), len(shared).bit_length()
+        # Sorting integers that end in their own place is much faster than argsort, but leaves room for fewer ranks.
+        placed = (63 - place) // bits > 2
+        count = (63 - place if placed else 63) // bits
+        ranks = rank.copy()
+        for k in range(1, count):
+            ranks <<= bits
+            ranks[:max(0, n - k * depth)] |= rank[k * depth:]
+        now = order[shared]
+        ranks = ranks[now]
+        if placed:
+            ranks = np.sort(ranks << place | np.arange(len(now)))
+            by, ranks = ranks & ((1 << place) - 1), ranks >> place
+        else:
+            by = np.argsort(ranks)
+            ranks = ranks[by]
+        order[shared] = now[by]
+        # ``first`` marks where another rank begins; the suffixes of a rank stay side by side.
+        first[shared[1:]] = ranks[1:] != ranks[:-1]
+        rank[order] = np.cumsum(first) - 1
+        shared = shared[~(first & np.append(first[1:], True))[shared]]
+        depth *= count
+    return order
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

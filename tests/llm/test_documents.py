@@ -112,6 +112,20 @@ def test_suffix_array_and_common_prefixes():
             assert (before[b], shared[b]) == (a, len(same))
 
 
+@pytest.mark.parametrize("piece_bytes", [1 << 21, 700])
+def test_stretches_of_many_texts_hold_every_string_once(texts, monkeypatch, piece_bytes):
+    monkeypatch.setattr(repeats, "PIECE_BYTES", piece_bytes)
+    data = [(t or "").encode() for t in texts]
+    found = [row for part in repeats.stretches(data, 400) for row in zip(*(c.tolist() for c in part))]
+    strings = [(n, i) for n, _, start, end, _ in found for i in range(start, end - 399)]
+    assert sorted(strings) == [(n, i) for n, d in enumerate(data) for i in range(len(d) - 399)]
+    anchors: dict[bytes, set[int]] = {}
+    for n, anchor, start, end, _ in found:
+        for i in range(start, end - 399):
+            anchors.setdefault(data[n][i:i + 400], set()).add(anchor)
+    assert all(len(a) == 1 for a in anchors.values())
+
+
 def components(sets: dict[int, frozenset], percent: int) -> dict[int, int]:
     first = {i: i for i in sets}
     for _ in sets:
